@@ -18,8 +18,8 @@ def quality_suite(spark: SparkSession, base_dir: str, table: str, name: str) ->
     """Run a table's checks on the raw extract, write them, then append the
     verdict from the written rows (so the checks run once)."""
     checks = write_table(dq.run_suite(read_table(spark, base_dir, table), table), spark,
-                         os.path.join("quality_checks_detail", name))
-    return write_table(dq.with_verdict(checks), spark, name).orderBy("position")
+                         os.path.join("quality_checks_detail", name), base_dir)
+    return write_table(dq.with_verdict(checks), spark, name, base_dir).orderBy("position")
 
 
 def claims_quality_suite(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def queue_frame(spark: SparkSession, base_dir: str, ordered: bool = False) -> Da
 
 def unified_work_queue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Non-READY items with severity and action, written in priority order."""
-    return write_table(queue_frame(spark, base_dir, ordered=True), spark, "unified_work_queue")
+    return write_table(queue_frame(spark, base_dir, ordered=True), spark, "unified_work_queue", base_dir)
 
 
 def top_actions(spark: SparkSession, base_dir: str, limit: int = 6) -> DataFrame:

@@ -28,15 +28,39 @@ def ingest(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read a raw extract under its declared schema, write the staged table and
     its quarantine (rows without an id), and return the staged table."""
     staged, quarantine = stage(read_table(spark, base_dir, name), name)
-    write_table(quarantine, spark, STAGED_TABLES[name] + "_quarantine")
-    return write_table(staged, spark, STAGED_TABLES[name])
+    write_table(quarantine, spark, STAGED_TABLES[name] + "_quarantine", base_dir)
+    return write_table(staged, spark, STAGED_TABLES[name], base_dir)
+
+
+def claims_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest(spark, base_dir, "lab_claims")
+
+
+def authorization_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest(spark, base_dir, "authorization_cases")
+
+
+def onboarding_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest(spark, base_dir, "provider_onboarding")
+
+
+def claims_current_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return current_merge(spark, base_dir, "lab_claims")
+
+
+def authorization_current_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return current_merge(spark, base_dir, "authorization_cases")
+
+
+def onboarding_current_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return current_merge(spark, base_dir, "provider_onboarding")
 
 
 def current_merge(spark: SparkSession, base_dir: str, name: str, staged: DataFrame = None) -> DataFrame:
     """Upsert the staged versions of ``name`` into its current table."""
     if staged is None:
         staged, _ = stage(read_table(spark, base_dir, name), name)
-    return merge_current(spark, staged, name, table_location(spark, CURRENT_TABLES[name]))
+    return merge_current(spark, staged, name, table_location(spark, CURRENT_TABLES[name], base_dir))
 
 
 def staged_current(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -73,26 +97,26 @@ def claim_fact_frame(spark, base_dir) -> DataFrame:
 
 
 def authorization_readiness_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return write_table(authorization_fact_frame(spark, base_dir), spark, "authorization_readiness_fact")
+    return write_table(authorization_fact_frame(spark, base_dir), spark, "authorization_readiness_fact", base_dir)
 
 
 def onboarding_readiness_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return write_table(onboarding_fact_frame(spark, base_dir), spark, "onboarding_readiness_fact")
+    return write_table(onboarding_fact_frame(spark, base_dir), spark, "onboarding_readiness_fact", base_dir)
 
 
 def claim_readiness_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return write_table(claim_fact_frame(spark, base_dir), spark, "claim_readiness_fact")
+    return write_table(claim_fact_frame(spark, base_dir), spark, "claim_readiness_fact", base_dir)
 
 
 def rcm_client_reporting_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     mart = marts.rcm_client_reporting_mart(claim_fact_frame(spark, base_dir))
-    return write_table(mart, spark, "rcm_client_reporting_mart")
+    return write_table(mart, spark, "rcm_client_reporting_mart", base_dir)
 
 
 def healthops_client_reporting_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     mart = marts.healthops_client_reporting_mart(onboarding_fact_frame(spark, base_dir),
                                                  authorization_fact_frame(spark, base_dir))
-    return write_table(mart, spark, "healthops_client_reporting_mart")
+    return write_table(mart, spark, "healthops_client_reporting_mart", base_dir)
 
 
 def status_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,13 +152,13 @@ def warehouse_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
         current[name] = current_merge(spark, base_dir, name, staged)
         counts[CURRENT_TABLES[name]] = current[name].count()
     auth_fact = write_table(facts.authorization_readiness_fact(current["authorization_cases"]), spark,
-                            "authorization_readiness_fact")
+                            "authorization_readiness_fact", base_dir)
     onb_fact = write_table(facts.onboarding_readiness_fact(current["provider_onboarding"]), spark,
-                           "onboarding_readiness_fact")
-    claim_fact = write_table(facts.claim_readiness_fact(current["lab_claims"]), spark, "claim_readiness_fact")
-    rcm = write_table(marts.rcm_client_reporting_mart(claim_fact), spark, "rcm_client_reporting_mart")
+                           "onboarding_readiness_fact", base_dir)
+    claim_fact = write_table(facts.claim_readiness_fact(current["lab_claims"]), spark, "claim_readiness_fact", base_dir)
+    rcm = write_table(marts.rcm_client_reporting_mart(claim_fact), spark, "rcm_client_reporting_mart", base_dir)
     ops = write_table(marts.healthops_client_reporting_mart(onb_fact, auth_fact), spark,
-                      "healthops_client_reporting_mart")
+                      "healthops_client_reporting_mart", base_dir)
     for name, df in (("authorization_readiness_fact", auth_fact), ("onboarding_readiness_fact", onb_fact),
                      ("claim_readiness_fact", claim_fact), ("rcm_client_reporting_mart", rcm),
                      ("healthops_client_reporting_mart", ops)):

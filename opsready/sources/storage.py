@@ -6,6 +6,7 @@ Output goes under the shared folder named by the session setting
 without either setting fails instead of writing somewhere executors cannot see.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,16 +34,27 @@ def warehouse_dir(spark: SparkSession) -> str:
     return value or os.path.join(checkpoint_dir(spark), "opsready_warehouse")
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    return os.path.join(warehouse_dir(spark), name)
+def source_namespace(base_dir: str) -> str:
+    """Folder name for the tables derived from one extract location, so jobs
+    over different extract folders never merge into each other's state."""
+    clean = os.path.normpath(base_dir)
+    digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]
+    return f"{os.path.basename(clean) or 'root'}-{digest}"
 
 
-def write_table(df: DataFrame, spark: SparkSession, name: str, fmt: str = "parquet",
+def table_location(spark: SparkSession, name: str, base_dir: str = None) -> str:
+    root = warehouse_dir(spark)
+    if base_dir is not None:
+        root = os.path.join(root, source_namespace(base_dir))
+    return os.path.join(root, name)
+
+
+def write_table(df: DataFrame, spark: SparkSession, name: str, base_dir: str = None, fmt: str = "parquet",
                 path: str = None) -> DataFrame:
     """Overwrite a named table and return it read back.
 
     Overwrite makes a rerun after a stop leave exactly one copy; reading the
     written files back cuts the lineage for whatever the caller builds next."""
-    location = path or table_location(spark, name)
+    location = path or table_location(spark, name, base_dir)
     df.write.mode("overwrite").format(fmt).save(location)
     return spark.read.format(fmt).load(location)

@@ -26,12 +26,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return df.select(*schema.fieldNames())
-
-
-def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a header CSV folder written by :func:`opsready.sources.export.export_csv`
-    back under the table's declared schema."""
-    schema = TABLES[name][0]
-    return (spark.read.schema(schema).option("header", True)
-            .option("nanValue", "NaN").option("emptyValue", "")
-            .csv(path).select(*schema.fieldNames()))
