@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from opsready.functions import rate
 from opsready.operators import metrics as m
-from opsready.plans.readiness import current_cases, current_claims, current_onboarding
+from opsready.plans.readiness import CURRENT_RECORDS_CTE, current_cases, current_claims, current_onboarding
 from opsready.sources.schemas import WORKFLOWS
 
 _CURRENT = {"prior_auth": current_cases, "onboarding": current_onboarding, "claims": current_claims}
@@ -233,3 +233,175 @@ def metric_catalog_values(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the metric jobs above; tests compare with it.
+
+STATUS_BY_WORKFLOW_CTE = r"""
+, stacked AS (
+  SELECT 'prior_auth' AS workflow, readiness_status AS status, clinic_id, owner_team, days_to_ready AS age,
+         NULL::VARCHAR AS payer, NULL::VARCHAR AS aging_bucket, NULL::DOUBLE AS revenue FROM current_cases
+  UNION ALL
+  SELECT 'onboarding', readiness_status, clinic_id, owner_team, days_in_stage, payer_name_mock, NULL, NULL
+  FROM current_onboarding
+  UNION ALL
+  SELECT 'claims', claim_readiness_status, clinic_id, owner_team, days_since_service, payer_name_mock, aging_bucket,
+         estimated_revenue_at_risk_synthetic FROM current_claims
+)
+"""
+
+STATUS_RATES_SQL = CURRENT_RECORDS_CTE + STATUS_BY_WORKFLOW_CTE + r"""
+SELECT workflow,
+  coalesce(count(*) FILTER (WHERE status = 'READY') / nullif(count(*), 0), 0.0) AS ready_rate,
+  coalesce(count(*) FILTER (WHERE status = 'NEEDS REVIEW') / nullif(count(*), 0), 0.0) AS needs_review_rate,
+  coalesce(count(*) FILTER (WHERE status = 'BLOCKED') / nullif(count(*), 0), 0.0) AS blocked_rate
+FROM stacked GROUP BY workflow
+"""
+
+STATUS_DISTRIBUTION_SQL = CURRENT_RECORDS_CTE + STATUS_BY_WORKFLOW_CTE + r"""
+, w AS (SELECT * FROM (VALUES ('prior_auth'), ('onboarding'), ('claims')) t(workflow)),
+s AS (SELECT * FROM (VALUES ('READY', 1), ('NEEDS REVIEW', 2), ('BLOCKED', 3)) t(status, rank))
+SELECT w.workflow, s.status, CAST(s.rank AS INTEGER) AS rank,
+  CAST((SELECT count(*) FROM stacked x WHERE x.workflow = w.workflow AND x.status = s.status) AS BIGINT) AS records
+FROM w, s
+"""
+
+STATUS_BY_WORKFLOW_SQL = CURRENT_RECORDS_CTE + STATUS_BY_WORKFLOW_CTE + r"""
+, s AS (SELECT * FROM (VALUES ('READY'), ('NEEDS REVIEW'), ('BLOCKED')) t(status))
+SELECT s.status,
+  CAST((SELECT count(*) FROM stacked x WHERE x.workflow = 'prior_auth' AND x.status = s.status) AS BIGINT) AS prior_auth,
+  CAST((SELECT count(*) FROM stacked x WHERE x.workflow = 'onboarding' AND x.status = s.status) AS BIGINT) AS onboarding,
+  CAST((SELECT count(*) FROM stacked x WHERE x.workflow = 'claims' AND x.status = s.status) AS BIGINT) AS claims
+FROM s
+"""
+
+AUTHORIZATION_AVERAGES_SQL = CURRENT_RECORDS_CTE + r"""
+SELECT
+  CASE WHEN count(*) = 0 THEN 0.0 ELSE avg(missing_field_count) END AS average_missing_fields,
+  CASE WHEN count(*) = 0 THEN 0.0 ELSE avg(failed_blocker_count) END AS average_failed_blockers,
+  CASE WHEN count(*) = 0 THEN 0.0 ELSE avg(review_required_count) END AS average_review_required_fields,
+  CASE WHEN count(*) = 0 THEN 0.0 ELSE avg(days_to_ready) END AS average_days_to_ready,
+  CASE WHEN count(*) = 0 THEN 0.0
+       ELSE avg(data_completeness_score) FILTER (WHERE NOT isnan(data_completeness_score)) END
+    AS data_completeness_score
+FROM current_cases
+"""
+
+ONBOARDING_METRICS_SQL = CURRENT_RECORDS_CTE + r"""
+SELECT coalesce(count(*) FILTER (WHERE readiness_status = 'READY') / nullif(count(*), 0), 0.0) AS onboarding_ready_rate,
+  CASE WHEN count(*) = 0 THEN 0.0 ELSE avg(days_in_stage) END AS average_days_in_stage
+FROM current_onboarding
+"""
+
+AGING_TASK_RATE_SQL = CURRENT_RECORDS_CTE + STATUS_BY_WORKFLOW_CTE + r"""
+SELECT workflow, 30 AS threshold,
+  coalesce(count(*) FILTER (WHERE age > 30) / nullif(count(*), 0), 0.0) AS aging_rate
+FROM stacked GROUP BY workflow
+"""
+
+PAYER_CLINIC_READY_MATRIX_SQL = CURRENT_RECORDS_CTE + r"""
+SELECT clinic_id, payer_name_mock, count(*) AS records,
+  count(*) FILTER (WHERE readiness_status = 'READY') / count(*) AS ready_rate
+FROM current_onboarding WHERE clinic_id IS NOT NULL AND payer_name_mock IS NOT NULL GROUP BY ALL
+"""
+
+BLOCKER_CATEGORY_DISTRIBUTION_SQL = CURRENT_RECORDS_CTE + r"""
+SELECT blocker_category, count(*) AS records FROM current_onboarding
+WHERE blocker_category IS NOT NULL AND blocker_category <> 'none' GROUP BY ALL
+"""
+
+CLAIM_STATUS_RATES_SQL = CURRENT_RECORDS_CTE + r"""
+SELECT
+  coalesce(count(*) FILTER (WHERE claim_readiness_status = 'READY') / nullif(count(*), 0), 0.0)
+    AS clean_claim_readiness_rate,
+  coalesce(count(*) FILTER (WHERE claim_readiness_status = 'BLOCKED') / nullif(count(*), 0), 0.0)
+    AS blocked_claim_rate,
+  coalesce(count(*) FILTER (WHERE claim_readiness_status = 'NEEDS REVIEW') / nullif(count(*), 0), 0.0)
+    AS needs_review_claim_rate
+FROM current_claims
+"""
+
+DENIAL_RISK_DISTRIBUTION_SQL = CURRENT_RECORDS_CTE + r"""
+SELECT denial_risk_category, count(*) AS claims, count(*) / sum(count(*)) OVER () AS share
+FROM current_claims WHERE denial_risk_category IS NOT NULL GROUP BY ALL
+"""
+
+CLAIM_AVERAGES_SQL = CURRENT_RECORDS_CTE + r"""
+SELECT CASE WHEN count(*) = 0 THEN 0.0
+            ELSE avg(data_completeness_score) FILTER (WHERE NOT isnan(data_completeness_score)) END
+         AS average_claim_data_completeness,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE avg(days_since_service) END AS average_days_since_service
+FROM current_claims
+"""
+
+AGING_BUCKET_DISTRIBUTION_SQL = CURRENT_RECORDS_CTE + r"""
+, b AS (SELECT * FROM (VALUES ('0-30', 1), ('31-60', 2), ('61-90', 3), ('90+', 4)) t(bucket, position))
+SELECT b.bucket, CAST(b.position AS INTEGER) AS position,
+  CAST((SELECT count(*) FROM current_claims c WHERE c.aging_bucket = b.bucket) AS BIGINT) AS claims
+FROM b WHERE (SELECT count(*) FROM current_claims) > 0
+"""
+
+REVENUE_AT_RISK_TOTAL_SQL = CURRENT_RECORDS_CTE + r"""
+SELECT CAST(coalesce(sum(CAST(estimated_revenue_at_risk_synthetic AS DECIMAL(18, 2))), 0) AS DECIMAL(18, 2))
+  AS revenue_at_risk_synthetic FROM current_claims
+"""
+
+REVENUE_AT_RISK_BY_PAYER_SQL = CURRENT_RECORDS_CTE + r"""
+SELECT payer_name_mock,
+  CAST(coalesce(sum(CAST(estimated_revenue_at_risk_synthetic AS DECIMAL(18, 2))), 0) AS DECIMAL(18, 2))
+    AS revenue_at_risk_synthetic
+FROM current_claims WHERE payer_name_mock IS NOT NULL GROUP BY ALL
+"""
+
+CATALOG_ONLY_RATES_SQL = CURRENT_RECORDS_CTE + r"""
+SELECT
+  (SELECT coalesce(count(*) FILTER (WHERE readiness_status IS DISTINCT FROM 'READY') / nullif(count(*), 0), 0.0)
+   FROM current_cases) AS review_workload_rate,
+  coalesce(count(*) FILTER (WHERE aging_bucket IN ('61-90', '90+')) / nullif(count(*), 0), 0.0) AS aging_claim_rate,
+  coalesce(count(*) FILTER (WHERE payer_rule_status = 'fail') / nullif(count(*), 0), 0.0) AS payer_rule_failure_rate,
+  coalesce(count(*) FILTER (WHERE prior_auth_status = 'missing') / nullif(count(*), 0), 0.0)
+    AS authorization_missing_rate,
+  coalesce(count(*) FILTER (WHERE documentation_status IN ('incomplete', 'stale')) / nullif(count(*), 0), 0.0)
+    AS documentation_missing_rate
+FROM current_claims
+"""
+
+CLAIM_WORKQUEUE_BY_OWNER_SQL = CURRENT_RECORDS_CTE + r"""
+SELECT owner_team, count(*) AS open_claims FROM current_claims
+WHERE claim_readiness_status IS DISTINCT FROM 'READY' AND owner_team IS NOT NULL GROUP BY ALL
+"""
+
+OWNER_WORKLOAD_SQL = CURRENT_RECORDS_CTE + STATUS_BY_WORKFLOW_CTE + r"""
+SELECT workflow, owner_team, count(*) FILTER (WHERE status = 'BLOCKED') AS blocked,
+  count(*) FILTER (WHERE status = 'NEEDS REVIEW') AS needs_review
+FROM stacked WHERE status IS DISTINCT FROM 'READY' AND owner_team IS NOT NULL GROUP BY ALL
+"""
+
+CLINIC_READINESS_SCORECARD_SQL = CURRENT_RECORDS_CTE + STATUS_BY_WORKFLOW_CTE + r"""
+SELECT clinic_id, workflow, count(*) AS records,
+  count(*) FILTER (WHERE status = 'READY') AS ready, count(*) FILTER (WHERE status = 'NEEDS REVIEW') AS needs_review,
+  count(*) FILTER (WHERE status = 'BLOCKED') AS blocked,
+  count(*) FILTER (WHERE status IS NULL OR status NOT IN ('READY', 'NEEDS REVIEW', 'BLOCKED')) AS other,
+  count(*) FILTER (WHERE status = 'READY') / count(*) AS ready_rate
+FROM stacked GROUP BY ALL
+"""
+
+PAYER_READINESS_SCORECARD_SQL = CURRENT_RECORDS_CTE + STATUS_BY_WORKFLOW_CTE + r"""
+SELECT payer AS payer_name_mock, workflow, count(*) AS records,
+  count(*) FILTER (WHERE status = 'READY') AS ready, count(*) FILTER (WHERE status = 'NEEDS REVIEW') AS needs_review,
+  count(*) FILTER (WHERE status = 'BLOCKED') AS blocked,
+  count(*) FILTER (WHERE status IS NULL OR status NOT IN ('READY', 'NEEDS REVIEW', 'BLOCKED')) AS other,
+  count(*) FILTER (WHERE status = 'READY') / count(*) AS ready_rate
+FROM stacked WHERE workflow IN ('onboarding', 'claims') GROUP BY ALL
+"""
+
+COMMAND_CENTER_KPIS_SQL = CURRENT_RECORDS_CTE + STATUS_BY_WORKFLOW_CTE + r"""
+SELECT count(*) FILTER (WHERE status = 'BLOCKED') AS critical_blockers,
+  count(*) FILTER (WHERE workflow = 'claims' AND aging_bucket IN ('61-90', '90+')) AS aging_claims_60_plus,
+  count(*) FILTER (WHERE status IS DISTINCT FROM 'READY' AND (owner_team IS NULL OR
+      lower(trim(owner_team, ' ' || chr(9))) IN ('', 'unassigned', 'none', 'n/a', 'nan'))) AS unassigned_work_items,
+  CAST(coalesce(sum(CAST(revenue AS DECIMAL(18, 2))), 0) AS DECIMAL(18, 2)) AS revenue_at_risk_synthetic,
+  coalesce(count(*) FILTER (WHERE status = 'READY') / nullif(count(*), 0), 0.0) AS overall_readiness_rate,
+  '""" + SAFETY_NOTICE.replace("'", "''") + r"""' AS safety_notice
+FROM stacked
+"""

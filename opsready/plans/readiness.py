@@ -119,3 +119,136 @@ def _current_where(spark, base_dir, name, ids, columns):
     if ids is not None:
         df = df.where(F.col(key).isin([i for i in ids if i is not None]))
     return latest_versions(df.select(key, *columns, ts), key, ts)
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views under their
+# names; tests compare the jobs above with it.  Current records keep, per id,
+# the row with the latest extracted_at.
+CURRENT_RECORDS_CTE = r"""
+WITH current_claims AS (
+  SELECT * FROM lab_claims WHERE claim_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY extracted_at DESC) = 1
+), current_cases AS (
+  SELECT * FROM authorization_cases WHERE case_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY extracted_at DESC) = 1
+), current_onboarding AS (
+  SELECT * FROM provider_onboarding WHERE provider_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY provider_id ORDER BY extracted_at DESC) = 1
+)
+"""
+
+AGING_BUCKET_SQL = CURRENT_RECORDS_CTE + r"""
+SELECT claim_id, days_since_service,
+  CASE WHEN days_since_service IS NULL OR days_since_service <= 30 THEN '0-30'
+       WHEN days_since_service <= 60 THEN '31-60'
+       WHEN days_since_service <= 90 THEN '61-90' ELSE '90+' END AS bucket
+FROM current_claims
+"""
+
+CLAIM_ISSUE_COUNTS_SQL = CURRENT_RECORDS_CTE + r"""
+SELECT claim_id,
+  CAST((coalesce(lower(trim(coding_status, ' ' || chr(9))) = 'missing', false))::int
+     + (coalesce(lower(trim(prior_auth_status, ' ' || chr(9))) = 'missing', false))::int
+     + (coalesce(lower(trim(modifier_status, ' ' || chr(9))) = 'missing', false))::int
+     + (coalesce(lower(trim(documentation_status, ' ' || chr(9))) = 'incomplete', false))::int AS INTEGER)
+     AS missing_field_count,
+  CAST(coalesce(lower(trim(payer_rule_status, ' ' || chr(9))) = 'fail', false) AS INTEGER) AS failed_rule_count
+FROM current_claims
+"""
+
+ONBOARDING_SCORE_SQL = CURRENT_RECORDS_CTE + r"""
+, good AS (
+  SELECT provider_id, CAST(
+      list_count(list_filter([credentialing_status, contract_status, directory_status, enrollment_status,
+                              documentation_status, caqh_status, npi_status, license_status, effective_date_status],
+        lambda x: lower(trim(x, ' ' || chr(9))) IN ('complete', 'active', 'updated', 'enrolled', 'current',
+                                               'verified', 'set'))) AS INTEGER) AS good_statuses
+  FROM current_onboarding)
+SELECT provider_id, good_statuses, round(greatest(0.2, least(1.0, good_statuses / 9.0)), 2) AS score FROM good
+"""
+
+EVALUATE_CLAIMS_SQL = CURRENT_RECORDS_CTE + r"""
+, c AS (
+  SELECT claim_id,
+    lower(trim(eligibility_status, ' ' || chr(9))) AS el, lower(trim(prior_auth_status, ' ' || chr(9))) AS pa,
+    lower(trim(documentation_status, ' ' || chr(9))) AS doc, lower(trim(coding_status, ' ' || chr(9))) AS cod,
+    lower(trim(modifier_status, ' ' || chr(9))) AS md, lower(trim(payer_rule_status, ' ' || chr(9))) AS pr,
+    lower(trim(timely_filing_status, ' ' || chr(9))) AS tf,
+    coalesce(failed_rule_count, 0) AS fr, coalesce(review_required_count, 0) AS rr,
+    coalesce(data_completeness_score, 1.0) AS sc, coalesce(days_since_service, 0) AS dd
+  FROM current_claims
+), f AS (
+  SELECT *,
+    coalesce(el IN ('inactive', 'mismatch'), false) AS b1, coalesce(pa = 'missing', false) AS b2,
+    coalesce(cod IN ('missing', 'mismatch'), false) AS b3, coalesce(pr = 'fail', false) AS b4,
+    coalesce(tf = 'expired', false) AS b5,
+    coalesce(el = 'unverified', false) AS r1, coalesce(doc IN ('incomplete', 'stale'), false) AS r2,
+    coalesce(md IN ('missing', 'invalid'), false) AS r3, coalesce(pr = 'review', false) AS r4,
+    coalesce(tf = 'at_risk', false) AS r5, rr > 0 AS r6, (NOT isnan(sc) AND sc < 0.85) AS r7, dd > 45 AS r8
+  FROM c
+), g AS (
+  SELECT *, (fr > 0 AND NOT (b1 OR b2 OR b3 OR b4 OR b5)) AS b6 FROM f
+), h AS (
+  SELECT *,
+    list_filter([CASE WHEN b1 THEN 'eligibility mismatch' END, CASE WHEN b2 THEN 'missing prior authorization' END,
+                 CASE WHEN b3 THEN 'procedure / diagnosis mismatch' END,
+                 CASE WHEN b4 THEN 'payer-specific rule failed' END, CASE WHEN b5 THEN 'timely filing risk' END,
+                 CASE WHEN b6 THEN 'payer-style rule failed' END], lambda x: x IS NOT NULL) AS blockers,
+    list_filter([CASE WHEN r1 THEN 'eligibility unverified' END, CASE WHEN r2 THEN 'payer documentation incomplete' END,
+                 CASE WHEN r3 THEN 'modifier required' END, CASE WHEN r4 THEN 'payer rule needs review' END,
+                 CASE WHEN r5 THEN 'timely filing at risk' END,
+                 CASE WHEN r6 THEN CAST(rr AS VARCHAR) || ' field(s) flagged for review' END,
+                 CASE WHEN r7 THEN 'data completeness ' || CAST(CAST(round_even(sc * 100, 0) AS BIGINT) AS VARCHAR)
+                                   || '% below 85%' END,
+                 CASE WHEN r8 THEN 'claim aging (' || CAST(dd AS VARCHAR) || ' days since service)' END],
+                lambda x: x IS NOT NULL) AS reviews
+  FROM g
+)
+SELECT claim_id,
+  CASE WHEN len(blockers) > 0 THEN 'BLOCKED' WHEN len(reviews) > 0 THEN 'NEEDS REVIEW' ELSE 'READY' END AS status,
+  blockers,
+  CASE WHEN len(blockers) > 0 THEN []::VARCHAR[] ELSE reviews END AS review_reasons,
+  CASE WHEN len(blockers) > 0 THEN replace(blockers[1], 'payer-style rule failed', 'payer-specific rule failed')
+       WHEN len(reviews) > 0 THEN reviews[1] END AS primary_category,
+  CASE WHEN len(blockers) > 0 THEN 'high' WHEN len(reviews) > 0 THEN 'medium' ELSE 'low' END AS denial_risk
+FROM h
+"""
+
+EVALUATE_AUTHORIZATION_SQL = CURRENT_RECORDS_CTE + r"""
+, c AS (
+  SELECT case_id, coalesce(failed_blocker_count, 0) AS fb, coalesce(missing_field_count, 0) AS mf,
+    coalesce(review_required_count, 0) AS rr, coalesce(data_completeness_score, 0.0) AS sc,
+    lower(trim(confidence_band, ' ' || chr(9))) AS band, trim(top_missing_field, ' ' || chr(9)) AS tmf
+  FROM current_cases
+), h AS (
+  SELECT *,
+    list_filter([CASE WHEN fb > 0 THEN CAST(fb AS VARCHAR) || ' payer-style blocker(s) failed' END,
+                 CASE WHEN mf > 0 AND tmf IN ('diagnosis', 'medication', 'authorization_type',
+                                              'disease_activity_evidence', 'provider_specialty')
+                      THEN 'critical field missing: ' || tmf END], lambda x: x IS NOT NULL) AS blockers,
+    list_filter([CASE WHEN band IN ('low', 'medium') THEN band || ' extraction confidence' END,
+                 CASE WHEN rr > 0 THEN CAST(rr AS VARCHAR) || ' field(s) flagged for review' END,
+                 CASE WHEN NOT isnan(sc) AND sc < 0.85
+                      THEN 'data completeness ' || CAST(CAST(round_even(sc * 100, 0) AS BIGINT) AS VARCHAR)
+                           || '% below 85%' END], lambda x: x IS NOT NULL) AS reviews
+  FROM c
+)
+SELECT case_id,
+  CASE WHEN len(blockers) > 0 THEN 'BLOCKED' WHEN len(reviews) > 0 THEN 'NEEDS REVIEW' ELSE 'READY' END AS status,
+  blockers,
+  CASE WHEN len(blockers) > 0 THEN []::VARCHAR[] ELSE reviews END AS review_reasons,
+  CASE WHEN mf > 0 AND tmf IS NOT NULL AND tmf <> '' THEN [tmf] ELSE []::VARCHAR[] END AS missing_fields
+FROM h
+"""
+
+CLAIM_REVENUE_AT_RISK_SQL = CURRENT_RECORDS_CTE + r"""
+, e AS (""" + EVALUATE_CLAIMS_SQL.replace(CURRENT_RECORDS_CTE, "").replace(", c AS (", "WITH c AS (", 1) + r""")
+SELECT cc.claim_id,
+  CAST(printf('%.2f',
+    CASE lower(trim(cc.test_category, ' ' || chr(9)))
+      WHEN 'molecular_diagnostics' THEN 850.0 WHEN 'clinical_chemistry' THEN 120.0 WHEN 'hematology' THEN 95.0
+      WHEN 'anatomic_pathology' THEN 410.0 WHEN 'microbiology' THEN 180.0 WHEN 'genetic_testing' THEN 1200.0 END
+    * CASE e.denial_risk WHEN 'high' THEN 0.9 WHEN 'medium' THEN 0.4 ELSE 0.0 END
+    * (1.0 + least(CAST(coalesce(cc.days_since_service, 0) AS DOUBLE), 120.0) / 120.0)) AS DOUBLE) AS revenue_at_risk
+FROM current_claims cc JOIN e USING (claim_id)
+"""

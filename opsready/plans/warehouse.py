@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from opsready.operators import facts, marts
 from opsready.sources.current import latest_versions
-from opsready.sources.ingest import stage
+from opsready.operators.onboarding import onboarding_evaluation_columns
+from opsready.sources.ingest import fold_case, stage
 from opsready.sources.merge import merge_current
 from opsready.sources.schemas import TABLES
 from opsready.sources.storage import table_location, write_table
@@ -165,3 +166,20 @@ def warehouse_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
         counts[name] = df.count()
     rows = [(k, int(v)) for k, v in counts.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def onboarding_rule_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current onboarding records where the application rules and the
+    warehouse rules disagree.  Both statuses come from the same current row in
+    one projection (the warehouse side after case folding), so no join."""
+    rows = _fact_inputs_raw(spark, base_dir, "provider_onboarding", _ONB_INPUT)
+    app = rows.withColumn("app_status", onboarding_evaluation_columns()["status"])
+    both = fold_case(app, "provider_onboarding").withColumn("warehouse_status", facts.onboarding_derived_status())
+    return both.where(F.col("app_status") != F.col("warehouse_status")).select(
+        "provider_id", "app_status", "warehouse_status")
+
+
+def _fact_inputs_raw(spark, base_dir, name, columns):
+    _, key, ts = TABLES[name]
+    raw = read_table(spark, base_dir, name)
+    return latest_versions(raw.select(key, *[c for c in columns if c != key], ts), key, ts)
