@@ -9,7 +9,7 @@ from opsready.operators import onboarding as ob
 from opsready.operators.rules import explanation
 from opsready.sources.current import current_records, latest_versions
 from opsready.sources.schemas import TABLES
-from opsready.sources.tables import read_table
+from opsready.sources.tables import ARRIVAL_COLUMNS, read_table
 
 PA_RULE_INPUTS = ("failed_blocker_count", "missing_field_count", "review_required_count",
                   "data_completeness_score", "confidence_band", "top_missing_field")
@@ -115,10 +115,10 @@ def record_drilldown(spark: SparkSession, base_dir: str, ids=None) -> DataFrame:
 
 def _current_where(spark, base_dir, name, ids, columns):
     _, key, ts = TABLES[name]
-    df = read_table(spark, base_dir, name)
+    df = read_table(spark, base_dir, name, arrival=True)
     if ids is not None:
         df = df.where(F.col(key).isin([i for i in ids if i is not None]))
-    return latest_versions(df.select(key, *columns, ts), key, ts)
+    return latest_versions(df.select(key, *columns, ts, *ARRIVAL_COLUMNS), key, ts)
 
 
 # Reference SQL (DuckDB) over the raw tables registered as views under their

@@ -11,7 +11,7 @@ from opsready.sources.ingest import fold_case, stage
 from opsready.sources.merge import merge_current
 from opsready.sources.schemas import TABLES
 from opsready.sources.storage import table_location, write_table
-from opsready.sources.tables import read_table
+from opsready.sources.tables import ARRIVAL_COLUMNS, read_table
 
 STAGED_TABLES = {
     "authorization_cases": "staged_cases",
@@ -66,15 +66,15 @@ def current_merge(spark: SparkSession, base_dir: str, name: str, staged: DataFra
 
 def staged_current(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Latest staged version per id, computed without writing intermediates."""
-    staged, _ = stage(read_table(spark, base_dir, name), name)
+    staged, _ = stage(read_table(spark, base_dir, name, arrival=True), name)
     _, key, ts = TABLES[name]
     return latest_versions(staged, key, ts)
 
 
 def _fact_inputs(spark, base_dir, name, columns):
-    staged, _ = stage(read_table(spark, base_dir, name), name)
+    staged, _ = stage(read_table(spark, base_dir, name, arrival=True), name)
     _, key, ts = TABLES[name]
-    return latest_versions(staged.select(key, *[c for c in columns if c != key], ts), key, ts)
+    return latest_versions(staged.select(key, *[c for c in columns if c != key], ts, *ARRIVAL_COLUMNS), key, ts)
 
 
 _AUTH_INPUT = facts.AUTHORIZATION_FACT_COLUMNS + ("top_missing_field", "synthetic_only_flag")
@@ -181,5 +181,5 @@ def onboarding_rule_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _fact_inputs_raw(spark, base_dir, name, columns):
     _, key, ts = TABLES[name]
-    raw = read_table(spark, base_dir, name)
-    return latest_versions(raw.select(key, *[c for c in columns if c != key], ts), key, ts)
+    raw = read_table(spark, base_dir, name, arrival=True)
+    return latest_versions(raw.select(key, *[c for c in columns if c != key], ts, *ARRIVAL_COLUMNS), key, ts)

@@ -13,33 +13,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 from opsready.sources.schemas import TABLES
-from opsready.sources.tables import read_table
+from opsready.sources.tables import ARRIVAL_COLUMNS, read_table
 
 
 def latest_versions(df: DataFrame, key: str, ts: str = "extracted_at") -> DataFrame:
     """One row per non-NULL ``key``: the row with the latest ``ts``.
 
-    Rows that tie on (key, ts) but differ are resolved by the remaining
-    columns in order, so the pick is deterministic and a recomputed partition
-    (after a lost executor) picks the same row.  Callers project the columns
-    they need first; the tie-break then only touches those columns."""
-    others = [
-        f.name for f in df.schema.fields
-        if f.name not in (key, ts) and not isinstance(f.dataType, (MapType, ArrayType))
-    ]
-    order = [F.col(ts).desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in others]
-    w = Window.partitionBy(key).orderBy(*order)
+    Rows that tie on (key, ts) but differ are resolved deterministically, so
+    a recomputed partition (after a lost executor) picks the same row: by
+    arrival order (the last row to arrive wins) when the frame carries the
+    arrival columns of :func:`read_table`, else by the remaining columns.
+    Arrival order also makes every query pick the same version of a record
+    whichever columns it reads."""
+    if all(c in df.columns for c in ARRIVAL_COLUMNS):
+        tie_break = [F.col(c).desc() for c in ARRIVAL_COLUMNS]
+    else:
+        tie_break = [F.col(f.name).asc_nulls_first() for f in df.schema.fields
+                     if f.name not in (key, ts) and not isinstance(f.dataType, (MapType, ArrayType))]
+    w = Window.partitionBy(key).orderBy(F.col(ts).desc_nulls_last(), *tie_break)
     return (df.where(F.col(key).isNotNull())
             .withColumn("_version_rank", F.row_number().over(w))
             .where(F.col("_version_rank") == 1)
-            .drop("_version_rank"))
+            .drop("_version_rank", *[c for c in ARRIVAL_COLUMNS if c in df.columns]))
 
 
 def current_records(spark, base_dir: str, name: str, columns=None) -> DataFrame:
     """Current rows of a raw extract, optionally pruned to ``columns`` first."""
     _, key, ts = TABLES[name]
-    df = read_table(spark, base_dir, name)
+    df = read_table(spark, base_dir, name, arrival=True)
     if columns is not None:
-        keep = [key] + [c for c in columns if c not in (key, ts)] + [ts]
+        keep = [key] + [c for c in columns if c not in (key, ts)] + [ts, *ARRIVAL_COLUMNS]
         df = df.select(*keep)
     return latest_versions(df, key, ts)

@@ -3,6 +3,7 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opsready.sources.schemas import TABLES
 
@@ -11,7 +12,13 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+# Columns that record where a row arrived (file and row within it); used to
+# break ties between differing versions that share an id and a timestamp.
+ARRIVAL_COLUMNS = ("_arrival_file", "_arrival_row")
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet",
+               arrival: bool = False) -> DataFrame:
     """Read one extract with its declared schema.
 
     A missing input is an error (Spark raises on a path that does not exist);
@@ -25,4 +32,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
               .csv(os.path.join(base_dir, name)))
     else:
         raise ValueError(f"unsupported format {fmt!r}")
-    return df.select(*schema.fieldNames())
+    extra = []
+    if arrival and fmt == "parquet":
+        extra = [F.col("_metadata.file_path").alias("_arrival_file"),
+                 F.col("_metadata.row_index").alias("_arrival_row")]
+    return df.select(*schema.fieldNames(), *extra)

@@ -32,9 +32,18 @@ def spark():
     session.stop()
 
 
-def duck(folder: str):
+def duck(folder: str, arrival: bool = False):
+    """DuckDB over the folder's tables.  With ``arrival`` the views also carry
+    each row's position in its file, used to break version ties the way the
+    jobs do (the last row to arrive wins)."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in WORKFLOW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        extra = ", file_row_number = true" if arrival else ""
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet'{extra})")
     return con
+
+
+def with_arrival_ties(sql: str) -> str:
+    """Reference SQL whose version choice breaks ties by arrival order."""
+    return sql.replace("ORDER BY extracted_at DESC)", "ORDER BY extracted_at DESC, file_row_number DESC)")

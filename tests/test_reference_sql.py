@@ -5,7 +5,7 @@ import os
 import pytest
 
 from opsready.plans import metrics, readiness
-from tests.conftest import duck
+from tests.conftest import duck, with_arrival_ties
 from tests.helpers import assert_same, duck_rows, spark_rows
 
 CASES = [
@@ -47,3 +47,12 @@ def sf_dir(data_dir):
 def test_job_matches_reference_sql(spark, sf_dir, job, sql):
     df = job(spark, sf_dir)
     assert_same(spark_rows(df), duck_rows(duck(sf_dir), sql, df.columns))
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, job, sql):
+    """The same comparison over the small tables with NULLs, repeated rows,
+    repeated keys and differing versions that share a timestamp."""
+    odd = os.path.join(data_dir, "odd")
+    df = job(spark, odd)
+    assert_same(spark_rows(df), duck_rows(duck(odd, arrival=True), with_arrival_ties(sql), df.columns))
