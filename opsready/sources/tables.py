@@ -12,9 +12,11 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-# Columns that record where a row arrived (file and row within it); used to
-# break ties between differing versions that share an id and a timestamp.
-ARRIVAL_COLUMNS = ("_arrival_file", "_arrival_row")
+# Columns that record where a row arrived: the file's modification time, a
+# hash of its path and the row's index within it.  They break ties between
+# differing versions that share an id and a timestamp (the last row to arrive
+# wins) and are fixed-width, so they add 24 bytes per row to a shuffle.
+ARRIVAL_COLUMNS = ("_arrival_time", "_arrival_file", "_arrival_row")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet",
@@ -34,6 +36,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
         raise ValueError(f"unsupported format {fmt!r}")
     extra = []
     if arrival and fmt == "parquet":
-        extra = [F.col("_metadata.file_path").alias("_arrival_file"),
+        extra = [F.col("_metadata.file_modification_time").alias("_arrival_time"),
+                 F.xxhash64(F.col("_metadata.file_path")).alias("_arrival_file"),
                  F.col("_metadata.row_index").alias("_arrival_row")]
     return df.select(*schema.fieldNames(), *extra)
