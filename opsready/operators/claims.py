@@ -147,11 +147,11 @@ def claim_issue_counts(df: DataFrame) -> DataFrame:
                      hit("payer_rule_status", "fail").cast("int").alias("failed_rule_count"))
 
 
-def claim_readiness_snapshot(df: DataFrame) -> DataFrame:
+def claim_readiness_snapshot(df: DataFrame, extra=()) -> DataFrame:
     """Evaluation, bucket and revenue at risk of each claim version."""
     e = claim_evaluation_columns(df)
     return df.select(
-        "claim_id", "extracted_at",
+        "claim_id", "extracted_at", *extra,
         e["status"].alias("status"), e["primary_category"].alias("primary_category"),
         e["denial_risk"].alias("denial_risk"),
         aging_bucket_column(F.col("days_since_service")).alias("bucket"),

@@ -25,12 +25,22 @@ CURRENT_TABLES = {
 }
 
 
+def _without_arrival(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in ARRIVAL_COLUMNS if c in df.columns])
+
+
+def _ingest(spark, base_dir, name) -> DataFrame:
+    """Write the staged table (it also stores each row's arrival keys, which
+    later merges use to break version ties) and the quarantine."""
+    staged, quarantine = stage(read_table(spark, base_dir, name, arrival=True), name)
+    write_table(_without_arrival(quarantine), spark, STAGED_TABLES[name] + "_quarantine", base_dir)
+    return write_table(staged, spark, STAGED_TABLES[name], base_dir)
+
+
 def ingest(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read a raw extract under its declared schema, write the staged table and
     its quarantine (rows without an id), and return the staged table."""
-    staged, quarantine = stage(read_table(spark, base_dir, name), name)
-    write_table(quarantine, spark, STAGED_TABLES[name] + "_quarantine", base_dir)
-    return write_table(staged, spark, STAGED_TABLES[name], base_dir)
+    return _without_arrival(_ingest(spark, base_dir, name))
 
 
 def claims_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,13 +67,17 @@ def onboarding_current_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_merge(spark, base_dir, "provider_onboarding")
 
 
-def current_merge(spark: SparkSession, base_dir: str, name: str, staged: DataFrame = None) -> DataFrame:
-    """Upsert the staged versions of ``name`` into its current table."""
+def _current_merge(spark, base_dir, name, staged=None) -> DataFrame:
     if staged is None:
-        staged, _ = stage(read_table(spark, base_dir, name), name)
+        staged, _ = stage(read_table(spark, base_dir, name, arrival=True), name)
     return merge_current(spark, staged, name, table_location(spark, CURRENT_TABLES[name], base_dir))
 
 
+def current_merge(spark: SparkSession, base_dir: str, name: str, staged: DataFrame = None) -> DataFrame:
+    """Upsert the staged versions of ``name`` into its current table."""
+    return _without_arrival(_current_merge(spark, base_dir, name, staged))
+
+
 def staged_current(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Latest staged version per id, computed without writing intermediates."""
     staged, _ = stage(read_table(spark, base_dir, name, arrival=True), name)
@@ -148,9 +162,9 @@ def warehouse_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = {}
     current = {}
     for name in ("authorization_cases", "provider_onboarding", "lab_claims"):
-        staged = ingest(spark, base_dir, name)
+        staged = _ingest(spark, base_dir, name)
         counts[STAGED_TABLES[name]] = staged.count()
-        current[name] = current_merge(spark, base_dir, name, staged)
+        current[name] = _current_merge(spark, base_dir, name, staged)
         counts[CURRENT_TABLES[name]] = current[name].count()
     auth_fact = write_table(facts.authorization_readiness_fact(current["authorization_cases"]), spark,
                             "authorization_readiness_fact", base_dir)

@@ -16,7 +16,7 @@ from opsready.sources.schemas import TABLES
 from opsready.sources.tables import ARRIVAL_COLUMNS, read_table
 
 
-def latest_versions(df: DataFrame, key: str, ts: str = "extracted_at") -> DataFrame:
+def latest_versions(df: DataFrame, key: str, ts: str = "extracted_at", keep_arrival: bool = False) -> DataFrame:
     """One row per non-NULL ``key``: the row with the latest ``ts``.
 
     Rows that tie on (key, ts) but differ are resolved deterministically, so
@@ -34,7 +34,7 @@ def latest_versions(df: DataFrame, key: str, ts: str = "extracted_at") -> DataFr
     return (df.where(F.col(key).isNotNull())
             .withColumn("_version_rank", F.row_number().over(w))
             .where(F.col("_version_rank") == 1)
-            .drop("_version_rank", *[c for c in ARRIVAL_COLUMNS if c in df.columns]))
+            .drop("_version_rank", *([] if keep_arrival else [c for c in ARRIVAL_COLUMNS if c in df.columns])))
 
 
 def current_records(spark, base_dir: str, name: str, columns=None) -> DataFrame:

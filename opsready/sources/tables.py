@@ -34,9 +34,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
               .csv(os.path.join(base_dir, name)))
     else:
         raise ValueError(f"unsupported format {fmt!r}")
-    extra = []
-    if arrival and fmt == "parquet":
-        extra = [F.col("_metadata.file_modification_time").alias("_arrival_time"),
-                 F.xxhash64(F.col("_metadata.file_path")).alias("_arrival_file"),
-                 F.col("_metadata.row_index").alias("_arrival_row")]
+    extra = arrival_columns() if arrival and fmt == "parquet" else []
     return df.select(*schema.fieldNames(), *extra)
+
+
+def arrival_columns():
+    """The arrival columns of a Parquet scan (batch or streaming)."""
+    return [F.col("_metadata.file_modification_time").alias("_arrival_time"),
+            F.xxhash64(F.col("_metadata.file_path")).alias("_arrival_file"),
+            F.col("_metadata.row_index").alias("_arrival_row")]

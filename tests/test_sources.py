@@ -77,3 +77,10 @@ def test_warehouse_refresh_counts(spark, odd):
     assert counts["claim_readiness_fact"] == counts["current_claims"]
     rerun = {r.table_name: r.row_count for r in warehouse.warehouse_refresh(spark, odd).collect()}
     assert rerun == counts
+
+
+def test_warehouse_facts_equal_standalone_facts(spark, odd):
+    warehouse.warehouse_refresh(spark, odd)
+    from opsready.sources.storage import table_location
+    stored = spark.read.parquet(table_location(spark, "claim_readiness_fact", odd))
+    assert_same(spark_rows(stored), spark_rows(warehouse.claim_fact_frame(spark, odd)))
