@@ -1,19 +1,55 @@
 """End-to-end refresh of the operations command center."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from opsready.operators import metrics as m
 from opsready.operators import queues as q
-from opsready.plans.metrics import command_center_kpis, status_by_workflow
-from opsready.plans.queues import queue_frame
-from opsready.sources.storage import write_table
+from opsready.plans.metrics import kpis_from_stack
+from opsready.plans.queues import CASE_ITEM_INPUTS, CLAIM_ITEM_INPUTS, ONB_ITEM_INPUTS, items_from_current
+from opsready.plans.readiness import current_cases, current_claims, current_onboarding
+from opsready.sources.storage import checkpoint_dir, write_table
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    return df.checkpoint(eager=True)
 
 
 def command_center_refresh(spark: SparkSession, base_dir: str, top_limit: int = 6) -> DataFrame:
     """Load the extracts, keep current records, write the priority-ordered
-    work queue, the top actions (from the written queue, so it is computed
-    once), the status matrix and the KPIs; return the KPIs.  Every output is
-    overwritten, so a rerun after a stop replaces it."""
-    queue = write_table(queue_frame(spark, base_dir, ordered=True), spark, "command_center/work_queue", base_dir)
+    work queue, the top actions, the status matrix and the KPIs; return the
+    KPIs.
+
+    Each table's current versions are selected once (one shuffle per table)
+    and checkpointed to the cluster's checkpoint folder; every output derives
+    from those frames, and top actions read the written queue.  Every output
+    is overwritten, so a rerun after a stop replaces it."""
+    cases = _checkpointed(current_cases(spark, base_dir, CASE_ITEM_INPUTS))
+    onb = _checkpointed(current_onboarding(spark, base_dir, ONB_ITEM_INPUTS))
+    claims = _checkpointed(current_claims(spark, base_dir, CLAIM_ITEM_INPUTS + ("aging_bucket",)))
+
+    queue = q.unified_work_queue(items_from_current(cases, onb, claims), ordered=True)
+    queue = write_table(queue, spark, "command_center/work_queue", base_dir)
     write_table(q.top_actions(queue, top_limit), spark, "command_center/top_actions", base_dir)
-    write_table(status_by_workflow(spark, base_dir), spark, "command_center/status_matrix", base_dir)
-    return write_table(command_center_kpis(spark, base_dir), spark, "command_center/kpis", base_dir)
+
+    stacked = (cases.select(F.lit("prior_auth").alias("workflow"), F.col("readiness_status").alias("status"),
+                            "owner_team", F.lit(None).cast("string").alias("aging_bucket"),
+                            F.lit(None).cast("double").alias("estimated_revenue_at_risk_synthetic"))
+               .unionByName(onb.select(F.lit("onboarding").alias("workflow"),
+                                       F.col("readiness_status").alias("status"), "owner_team",
+                                       F.lit(None).cast("string").alias("aging_bucket"),
+                                       F.lit(None).cast("double").alias("estimated_revenue_at_risk_synthetic")))
+               .unionByName(claims.select(F.lit("claims").alias("workflow"),
+                                          F.col("claim_readiness_status").alias("status"), "owner_team",
+                                          "aging_bucket", "estimated_revenue_at_risk_synthetic")))
+    matrix = (stacked.groupBy("workflow").agg(*[F.count_if(F.col("status") == s).alias(s) for s in m.STATE_RANK])
+              .selectExpr("workflow", "stack(3, 'READY', 1, `READY`, 'NEEDS REVIEW', 2, `NEEDS REVIEW`, "
+                          "'BLOCKED', 3, `BLOCKED`) as (status, rank, records)")
+              .groupBy("status", "rank").pivot("workflow", ["prior_auth", "onboarding", "claims"])
+              .agg(F.sum("records")).na.fill(0, ["prior_auth", "onboarding", "claims"])
+              .orderBy("rank").drop("rank"))
+    write_table(matrix, spark, "command_center/status_matrix", base_dir)
+    return write_table(kpis_from_stack(stacked), spark, "command_center/kpis", base_dir)

@@ -186,46 +186,63 @@ def kpis_from_stack(stacked: DataFrame) -> DataFrame:
     ).withColumn("safety_notice", F.lit(SAFETY_NOTICE))
 
 
+CATALOG_CASE_COLUMNS = ("readiness_status", "missing_field_count", "days_to_ready", "data_completeness_score")
+CATALOG_ONB_COLUMNS = ("readiness_status", "days_in_stage", "clinic_id", "payer_name_mock")
+CATALOG_CLAIM_COLUMNS = ("claim_readiness_status", "denial_risk_category", "estimated_revenue_at_risk_synthetic",
+                         "aging_bucket", "payer_rule_status", "prior_auth_status", "documentation_status",
+                         "owner_team")
+
+
 def metric_catalog_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every catalog metric as long-form (module, metric, dimension, value)."""
+    """Every catalog metric as long-form (module, metric, dimension, value).
+
+    Each table's current versions are selected once with every column the
+    catalog needs; all metrics derive from those three frames, so the plan
+    holds one version-selection shuffle per table, reused by every part."""
+    cases = current_cases(spark, base_dir, CATALOG_CASE_COLUMNS)
+    onb = current_onboarding(spark, base_dir, CATALOG_ONB_COLUMNS)
+    claims = current_claims(spark, base_dir, CATALOG_CLAIM_COLUMNS)
+    c = F.col
+
     def scalars(df, module, names):
-        stack = ", ".join(f"'{metric}', cast(`{col}` as double)" for metric, col in names)
-        return df.selectExpr(f"'{module}' as module", f"stack({len(names)}, {stack}) as (metric, value)") \
-            .select("module", "metric", F.lit(None).cast("string").alias("dimension"), "value")
-
-    pa_rates = status_rates(spark, base_dir).where(F.col("workflow") == "prior_auth")
-    pa_avg = authorization_averages(spark, base_dir)
-    cat = catalog_only_rates(spark, base_dir)
-    onb = onboarding_metrics(spark, base_dir)
-    aging = aging_task_rate(spark, base_dir, 30).where(F.col("workflow") == "onboarding")
-    claims = claim_status_rates(spark, base_dir)
-    revenue = revenue_at_risk_total(spark, base_dir)
+        return df.select(F.lit(module).alias("module"), F.inline(F.array(*[
+            F.struct(F.lit(metric).alias("metric"), F.lit(None).cast("string").alias("dimension"),
+                     value.cast("double").alias("value")) for metric, value in names])))
+
+    pa_row = cases.agg(
+        rate(c("readiness_status") == "READY").alias("r"), rate(c("readiness_status") == "BLOCKED").alias("b"),
+        rate(c("readiness_status") == "NEEDS REVIEW").alias("n"), m.mean("missing_field_count").alias("mf"),
+        m.mean("days_to_ready").alias("dr"), m.mean("data_completeness_score").alias("dc"),
+        rate(~c("readiness_status").eqNullSafe("READY")).alias("rw"))
+    onb_row = onb.agg(rate(c("readiness_status") == "READY").alias("r"), m.mean("days_in_stage").alias("d"),
+                      rate(c("days_in_stage") > 30).alias("a"))
+    claim_row = claims.agg(
+        rate(c("claim_readiness_status") == "READY").alias("r"),
+        rate(c("claim_readiness_status") == "BLOCKED").alias("b"),
+        rate(c("claim_readiness_status") == "NEEDS REVIEW").alias("n"),
+        m.revenue_sum().alias("rev"), rate(c("aging_bucket").isin(*m.AGED_BUCKETS)).alias("ag"),
+        rate(c("payer_rule_status") == "fail").alias("pf"), rate(c("prior_auth_status") == "missing").alias("am"),
+        rate(c("documentation_status").isin("incomplete", "stale")).alias("dm"))
     parts = [
-        scalars(pa_rates, "prior_authorization", [("readiness_rate", "ready_rate"), ("blocked_rate", "blocked_rate"),
-                                                  ("needs_review_rate", "needs_review_rate")]),
-        scalars(pa_avg, "prior_authorization", [("average_missing_fields", "average_missing_fields"),
-                                                ("average_days_to_ready", "average_days_to_ready"),
-                                                ("data_completeness_score", "data_completeness_score")]),
-        scalars(cat, "prior_authorization", [("review_workload_rate", "review_workload_rate")]),
-        scalars(onb, "provider_onboarding", [("onboarding_ready_rate", "onboarding_ready_rate"),
-                                             ("provider_ready_rate", "onboarding_ready_rate"),
-                                             ("average_days_in_stage", "average_days_in_stage")]),
-        scalars(aging, "provider_onboarding", [("aging_task_rate", "aging_rate")]),
-        payer_clinic_ready_matrix(spark, base_dir).select(
+        scalars(pa_row, "prior_authorization", [
+            ("readiness_rate", c("r")), ("blocked_rate", c("b")), ("needs_review_rate", c("n")),
+            ("average_missing_fields", c("mf")), ("average_days_to_ready", c("dr")),
+            ("data_completeness_score", c("dc")), ("review_workload_rate", c("rw"))]),
+        scalars(onb_row, "provider_onboarding", [
+            ("onboarding_ready_rate", c("r")), ("provider_ready_rate", c("r")), ("average_days_in_stage", c("d")),
+            ("aging_task_rate", c("a"))]),
+        m.payer_clinic_ready_matrix(onb).select(
             F.lit("provider_onboarding").alias("module"), F.lit("payer_clinic_ready_rate").alias("metric"),
             F.concat_ws("|", "clinic_id", "payer_name_mock").alias("dimension"), F.col("ready_rate").alias("value")),
-        scalars(claims, "revenue_cycle", [("clean_claim_readiness_rate", "clean_claim_readiness_rate"),
-                                          ("blocked_claim_rate", "blocked_claim_rate"),
-                                          ("needs_review_claim_rate", "needs_review_claim_rate")]),
-        denial_risk_distribution(spark, base_dir).select(
+        scalars(claim_row, "revenue_cycle", [
+            ("clean_claim_readiness_rate", c("r")), ("blocked_claim_rate", c("b")),
+            ("needs_review_claim_rate", c("n")), ("revenue_at_risk_synthetic", c("rev")),
+            ("aging_claim_rate", c("ag")), ("payer_rule_failure_rate", c("pf")),
+            ("authorization_missing_rate", c("am")), ("documentation_missing_rate", c("dm"))]),
+        m.denial_risk_distribution(claims).select(
             F.lit("revenue_cycle").alias("module"), F.lit("denial_risk_rate").alias("metric"),
             F.col("denial_risk_category").alias("dimension"), F.col("share").alias("value")),
-        scalars(revenue, "revenue_cycle", [("revenue_at_risk_synthetic", "revenue_at_risk_synthetic")]),
-        scalars(cat, "revenue_cycle", [("aging_claim_rate", "aging_claim_rate"),
-                                       ("payer_rule_failure_rate", "payer_rule_failure_rate"),
-                                       ("authorization_missing_rate", "authorization_missing_rate"),
-                                       ("documentation_missing_rate", "documentation_missing_rate")]),
-        claim_workqueue_by_owner(spark, base_dir).select(
+        m.open_count_by_owner(claims, "claim_readiness_status").select(
             F.lit("revenue_cycle").alias("module"), F.lit("owner_workqueue_volume").alias("metric"),
             F.col("owner_team").alias("dimension"), F.col("open_claims").cast("double").alias("value")),
     ]
@@ -235,6 +252,40 @@ def metric_catalog_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def executive_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One KPI row per workflow: state shares, mean completeness and age,
+    review workload, aging share (age > 30 days), and for claims the revenue
+    at risk, aged-claim count and commonest stored denial-risk category
+    ('n/a' when there is none; ties go to the smallest label).  The three
+    tables are stacked narrowly and aggregated once per workflow."""
+    c = F.col
+    parts = []
+    for w in ("prior_auth", "onboarding", "claims"):
+        extra = {"prior_auth": ("data_completeness_score",), "onboarding": (),
+                 "claims": ("data_completeness_score", "aging_bucket", "estimated_revenue_at_risk_synthetic",
+                            "denial_risk_category")}[w]
+        df = _status_frame(spark, base_dir, w, (_AGE[w],) + extra).withColumnRenamed(_AGE[w], "age")
+        for col, dtype in (("data_completeness_score", "double"), ("aging_bucket", "string"),
+                           ("estimated_revenue_at_risk_synthetic", "double"), ("denial_risk_category", "string")):
+            if col not in df.columns:
+                df = df.withColumn(col, F.lit(None).cast(dtype))
+        parts.append(df.select(F.lit(w).alias("workflow"), "status", "age", "data_completeness_score",
+                               "aging_bucket", "estimated_revenue_at_risk_synthetic", "denial_risk_category"))
+    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return stacked.groupBy("workflow").agg(
+        F.count(F.lit(1)).alias("records"),
+        rate(c("status") == "READY").alias("ready_rate"),
+        rate(c("status") == "NEEDS REVIEW").alias("needs_review_rate"),
+        rate(c("status") == "BLOCKED").alias("blocked_rate"),
+        m.mean("data_completeness_score").alias("avg_data_completeness"),
+        m.mean("age").alias("avg_age_days"),
+        F.count_if(c("status").isin("NEEDS REVIEW", "BLOCKED")).alias("review_workload"),
+        rate(c("age") > 30).alias("aging_task_rate"),
+        m.revenue_sum().alias("revenue_at_risk_synthetic"),
+        F.count_if(F.coalesce(c("aging_bucket").isin(*m.AGED_BUCKETS), F.lit(False))).alias("aging_claims_count"),
+        F.coalesce(F.mode("denial_risk_category", True), F.lit("n/a")).alias("top_denial_risk_category"),
+    ).withColumn("safety_notice", F.lit(SAFETY_NOTICE))
+
 # Reference SQL (DuckDB) for the metric jobs above; tests compare with it.
 
 STATUS_BY_WORKFLOW_CTE = r"""

@@ -104,3 +104,16 @@ def test_queue_age_quantiles_are_close_to_exact(spark, data_dir):
             ranks = [i + 1 for i, a in enumerate(ages) if a == value]
             target = quantile * len(ages)
             assert min(abs(k - target) for k in ranks) <= max(1.0, 0.01 * len(ages))
+
+
+def test_command_center_refresh_equals_its_parts(spark, data_dir):
+    from opsready.plans import command_center, metrics
+    from opsready.sources.storage import table_location
+    from tests.helpers import assert_same, spark_rows
+    folder = os.path.join(data_dir, "odd")
+    kpis = command_center.command_center_refresh(spark, folder)
+    assert_same(spark_rows(kpis), spark_rows(metrics.command_center_kpis(spark, folder)))
+    matrix = spark.read.parquet(table_location(spark, "command_center/status_matrix", folder))
+    assert_same(spark_rows(matrix), spark_rows(metrics.status_by_workflow(spark, folder)))
+    top = spark.read.parquet(table_location(spark, "command_center/top_actions", folder))
+    assert_same(spark_rows(top), spark_rows(queues.top_actions(spark, folder)))
