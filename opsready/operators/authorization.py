@@ -63,7 +63,10 @@ def authorization_path_to_ready(df: DataFrame,
              .when(e["status"] == NEEDS_REVIEW,
                    F.transform(e["review_reasons"], lambda r: F.concat(F.lit("Clear review item: "), r)))
              .otherwise(F.array(F.lit(ready_step))))
-    return (df.select("case_id", F.posexplode(steps).alias("pos", "step"))
+    # The outer generator keeps Spark from inferring a size filter that would
+    # evaluate the rules twice; every case has at least one step.
+    return (df.select("case_id", F.posexplode_outer(steps).alias("pos", "step"))
+            .where(F.col("pos").isNotNull())
             .select("case_id", (F.col("pos") + 1).cast("int").alias("step_no"), "step"))
 
 
