@@ -123,3 +123,26 @@ def dq_plausibility_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dq_status_mix_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     return dq.status_mix_bands(status_rates(spark, base_dir))
+
+
+# Reference SQL (DuckDB) for the duplicate profile; tests compare with it.
+DQ_DUPLICATE_IDS_SQL = r"""
+WITH ids AS (
+  SELECT 'authorization_cases' AS table_name, 'case_id' AS id_column, case_id AS id,
+         md5(CAST(t AS VARCHAR)) AS row_hash FROM authorization_cases t
+  UNION ALL SELECT 'provider_onboarding', 'provider_id', provider_id, md5(CAST(t AS VARCHAR)) FROM provider_onboarding t
+  UNION ALL SELECT 'lab_claims', 'claim_id', claim_id, md5(CAST(t AS VARCHAR)) FROM lab_claims t
+  UNION ALL SELECT 'lab_claims', 'accession_id_mock', accession_id_mock, md5(CAST(t AS VARCHAR)) FROM lab_claims t
+  UNION ALL SELECT 'case_payloads', 'doc_id', CAST(doc_id AS VARCHAR), md5(CAST(t AS VARCHAR)) FROM case_payloads t
+), per_id AS (
+  SELECT table_name, id_column, id, count(*) AS n FROM ids GROUP BY ALL
+), rows AS (
+  SELECT table_name, id_column, count(*) AS copies FROM ids GROUP BY table_name, id_column, row_hash
+)
+SELECT p.table_name, p.id_column, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n - 1) AS BIGINT) AS extra_rows,
+  CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS duplicated_ids,
+  CAST(any_value(r.repeats) AS BIGINT) AS exact_repeat_rows
+FROM per_id p JOIN (SELECT table_name, id_column, sum(copies - 1) AS repeats FROM rows GROUP BY ALL) r
+  USING (table_name, id_column)
+GROUP BY ALL
+"""

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from opsready.operators import claims as cl
 from opsready.operators import queues as q
-from opsready.plans.readiness import CLAIM_RULE_INPUTS, current_cases, current_claims, current_onboarding
+from opsready.plans.readiness import (CLAIM_RULE_INPUTS, CURRENT_RECORDS_CTE, EVALUATE_CLAIMS_SQL, current_cases,
+                                      current_claims, current_onboarding)
 from opsready.sources.schemas import WORKFLOWS
 from opsready.sources.storage import write_table
 from opsready.sources.tables import read_table
@@ -104,3 +105,67 @@ def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
             .select(F.lit(workflow).alias("workflow"), "from_status", "to_status", "transitions")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB) for the queue jobs; tests compare with it.
+RCM_WORK_QUEUE_SQL = CURRENT_RECORDS_CTE + r"""
+SELECT claim_id, payer_name_mock, clinic_id, test_category, claim_readiness_status, denial_risk_category,
+  aging_bucket, owner_team, estimated_revenue_at_risk_synthetic
+FROM current_claims WHERE claim_readiness_status IS DISTINCT FROM 'READY'
+ORDER BY estimated_revenue_at_risk_synthetic DESC NULLS LAST, claim_id
+"""
+
+ONBOARDING_WORK_QUEUE_SQL = CURRENT_RECORDS_CTE + r"""
+SELECT provider_id, provider_name_mock, specialty, clinic_id, payer_name_mock, readiness_status, blocker_category,
+  days_in_stage, owner_team
+FROM current_onboarding WHERE readiness_status IS DISTINCT FROM 'READY'
+ORDER BY days_in_stage DESC NULLS LAST, provider_id
+"""
+
+TOP_CLAIM_BLOCKERS_SQL = r"""
+WITH evaluated AS (""" + EVALUATE_CLAIMS_SQL + r""")
+SELECT primary_category AS category, count(*) AS claims FROM evaluated WHERE primary_category IS NOT NULL
+GROUP BY ALL ORDER BY claims DESC, category LIMIT 5
+"""
+
+WORK_ITEMS_UNION_SQL = r"""
+WITH evaluated AS (""" + EVALUATE_CLAIMS_SQL + r"""),
+""" + CURRENT_RECORDS_CTE.replace("WITH current_claims", "current_claims", 1) + r"""
+SELECT 'Prior auth' AS module, case_id AS record_id, clinic_id, payer_type AS payer, readiness_status,
+  CASE WHEN readiness_status = 'READY' THEN 'none'
+       WHEN readiness_status = 'BLOCKED' THEN
+         CASE WHEN coalesce(missing_field_count > 0 AND top_missing_field IN ('diagnosis', 'medication',
+              'authorization_type', 'disease_activity_evidence', 'provider_specialty'), false)
+              THEN 'missing clinical documentation' ELSE 'payer criteria not met' END
+       ELSE 'documentation / confidence review' END AS blocker_category,
+  owner_team, coalesce(CAST(days_to_ready AS DOUBLE), 0.0) AS age_days, 0.0 AS synthetic_impact
+FROM current_cases
+UNION ALL
+SELECT 'Provider onboarding', provider_id, clinic_id, payer_name_mock, readiness_status,
+  CASE WHEN readiness_status = 'READY' THEN 'none' ELSE blocker_category END, owner_team,
+  coalesce(CAST(days_in_stage AS DOUBLE), 0.0), 0.0
+FROM current_onboarding
+UNION ALL
+SELECT 'Revenue cycle', c.claim_id, clinic_id, payer_name_mock, claim_readiness_status,
+  coalesce(e.primary_category, 'none'), owner_team, coalesce(CAST(days_since_service AS DOUBLE), 0.0),
+  coalesce(estimated_revenue_at_risk_synthetic, 0.0)
+FROM current_claims c JOIN evaluated e USING (claim_id)
+"""
+
+STATUS_TRANSITIONS_SQL = r"""
+WITH versions AS (
+  SELECT 'prior_auth' AS workflow, case_id AS id, extracted_at, min(readiness_status) AS status
+  FROM authorization_cases WHERE case_id IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'onboarding', provider_id, extracted_at, min(readiness_status)
+  FROM provider_onboarding WHERE provider_id IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'claims', claim_id, extracted_at, min(claim_readiness_status)
+  FROM lab_claims WHERE claim_id IS NOT NULL GROUP BY ALL
+), pairs AS (
+  SELECT workflow, lag(status) OVER (PARTITION BY workflow, id ORDER BY extracted_at) AS from_status,
+    status AS to_status, row_number() OVER (PARTITION BY workflow, id ORDER BY extracted_at) AS n
+  FROM versions
+)
+SELECT workflow, from_status, to_status, count(*) AS transitions FROM pairs WHERE n > 1 GROUP BY ALL
+"""

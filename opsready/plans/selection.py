@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsready.plans.readiness import current_cases, current_claims, current_onboarding
+from opsready.plans.readiness import CURRENT_RECORDS_CTE, current_cases, current_claims, current_onboarding
 from opsready.sources.schemas import LAB_CLAIMS
 
 
@@ -60,3 +60,24 @@ def dimension_values(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.where(F.col("value").isNotNull()).distinct()
+
+
+# Reference SQL (DuckDB) for the selection jobs; tests compare with it.
+DIMENSION_VALUES_SQL = CURRENT_RECORDS_CTE + r"""
+SELECT DISTINCT dimension, value FROM (
+  SELECT 'clinic' AS dimension, clinic_id AS value FROM current_cases
+  UNION ALL SELECT 'clinic', clinic_id FROM current_onboarding
+  UNION ALL SELECT 'clinic', clinic_id FROM current_claims
+  UNION ALL SELECT 'payer', payer_name_mock FROM current_onboarding
+  UNION ALL SELECT 'payer', payer_name_mock FROM current_claims
+  UNION ALL SELECT 'owner_team', owner_team FROM current_onboarding
+  UNION ALL SELECT 'owner_team', owner_team FROM current_claims
+  UNION ALL SELECT 'specialty', specialty FROM current_onboarding
+) WHERE value IS NOT NULL
+"""
+
+FILTER_WORKFLOWS_SQL = CURRENT_RECORDS_CTE + r"""
+SELECT 'prior_auth' AS workflow, case_id AS record_id FROM current_cases
+UNION ALL SELECT 'onboarding', provider_id FROM current_onboarding
+UNION ALL SELECT 'claims', claim_id FROM current_claims
+"""

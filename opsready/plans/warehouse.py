@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsready.operators import facts, marts
+from opsready.plans.readiness import CURRENT_RECORDS_CTE
 from opsready.sources.current import latest_versions
 from opsready.operators.onboarding import onboarding_evaluation_columns
 from opsready.sources.ingest import fold_case, stage
@@ -197,3 +198,144 @@ def _fact_inputs_raw(spark, base_dir, name, columns):
     _, key, ts = TABLES[name]
     raw = read_table(spark, base_dir, name, arrival=True)
     return latest_versions(raw.select(key, *[c for c in columns if c != key], ts, *ARRIVAL_COLUMNS), key, ts)
+
+
+# Reference SQL (DuckDB) for the warehouse jobs; tests compare with it.
+STAGED_CURRENT_CTE = CURRENT_RECORDS_CTE + r"""
+, fact_cases AS (
+  SELECT case_id, clinic_id, lower(payer_type) AS payer_type, lower(diagnosis) AS diagnosis,
+    lower(medication) AS medication, lower(authorization_type) AS authorization_type, owner_team,
+    missing_field_count, failed_blocker_count, review_required_count, lower(confidence_band) AS confidence_band,
+    data_completeness_score, days_to_ready, upper(readiness_status) AS readiness_status,
+    lower(top_missing_field) AS top_missing_field, synthetic_only_flag
+  FROM current_cases
+), derived_cases AS (
+  SELECT *, CASE
+    WHEN coalesce(failed_blocker_count > 0, false) OR coalesce(missing_field_count > 0 AND top_missing_field IN
+         ('diagnosis', 'medication', 'authorization_type', 'disease_activity_evidence', 'provider_specialty'), false)
+      THEN 'BLOCKED'
+    WHEN coalesce(confidence_band IN ('low', 'medium'), false) OR coalesce(review_required_count > 0, false)
+         OR coalesce(NOT isnan(data_completeness_score) AND data_completeness_score < 0.85, false)
+      THEN 'NEEDS REVIEW' ELSE 'READY' END AS derived_readiness_status
+  FROM fact_cases
+), fact_onboarding AS (
+  SELECT provider_id, specialty, clinic_id, clinic_region, payer_name_mock, insurance_plan_type,
+    lower(onboarding_stage) AS onboarding_stage, lower(blocker_category) AS blocker_category,
+    lower(owner_team) AS owner_team, days_in_stage, readiness_score, upper(readiness_status) AS readiness_status,
+    lower(credentialing_status) AS cred, lower(contract_status) AS con, lower(directory_status) AS dir,
+    lower(enrollment_status) AS enr, lower(documentation_status) AS doc, lower(caqh_status) AS caqh,
+    lower(npi_status) AS npi, lower(license_status) AS lic, lower(effective_date_status) AS eff, synthetic_only_flag
+  FROM current_onboarding
+), derived_onboarding AS (
+  SELECT *, CASE
+    WHEN coalesce(cred = 'missing', false) OR coalesce(con = 'not_active', false)
+         OR coalesce(lic IN ('missing', 'expired'), false) OR coalesce(npi IN ('missing', 'mismatch'), false)
+         OR coalesce(eff = 'missing', false) OR coalesce(dir = 'not_updated', false)
+         OR coalesce(enr = 'not_enrolled', false) THEN 'BLOCKED'
+    WHEN coalesce(caqh = 'stale', false) OR coalesce(doc = 'incomplete', false)
+         OR coalesce(days_in_stage > 30, false) OR coalesce(owner_team IN ('', 'unassigned', 'none', 'n/a'), false)
+         OR coalesce(cred IN ('in_progress', 'pending'), false) OR coalesce(con = 'pending', false)
+         OR coalesce(enr = 'pending', false)
+         OR coalesce(NOT isnan(readiness_score) AND readiness_score >= 0.5 AND readiness_score < 0.8, false)
+      THEN 'NEEDS REVIEW' ELSE 'READY' END AS derived_readiness_status
+  FROM fact_onboarding
+), fact_claims AS (
+  SELECT claim_id, accession_id_mock, clinic_id, clinic_region, payer_name_mock, plan_type,
+    lower(test_category) AS test_category, owner_team, lower(eligibility_status) AS eligibility_status,
+    lower(prior_auth_status) AS prior_auth_status, lower(documentation_status) AS documentation_status,
+    lower(coding_status) AS coding_status, lower(modifier_status) AS modifier_status,
+    lower(payer_rule_status) AS payer_rule_status, lower(timely_filing_status) AS timely_filing_status,
+    lower(denial_risk_category) AS denial_risk_category, aging_bucket, days_since_service, data_completeness_score,
+    estimated_revenue_at_risk_synthetic, upper(claim_readiness_status) AS claim_readiness_status,
+    failed_rule_count, review_required_count, synthetic_only_flag
+  FROM current_claims
+), derived_claims AS (
+  SELECT *, CASE
+    WHEN coalesce(eligibility_status IN ('inactive', 'mismatch'), false) OR coalesce(prior_auth_status = 'missing', false)
+         OR coalesce(coding_status IN ('missing', 'mismatch'), false) OR coalesce(payer_rule_status = 'fail', false)
+         OR coalesce(timely_filing_status = 'expired', false) OR coalesce(failed_rule_count > 0, false) THEN 'BLOCKED'
+    WHEN coalesce(eligibility_status = 'unverified', false)
+         OR coalesce(documentation_status IN ('incomplete', 'stale'), false)
+         OR coalesce(modifier_status IN ('missing', 'invalid'), false) OR coalesce(payer_rule_status = 'review', false)
+         OR coalesce(timely_filing_status = 'at_risk', false) OR coalesce(review_required_count > 0, false)
+         OR coalesce(NOT isnan(data_completeness_score) AND data_completeness_score < 0.85, false)
+         OR coalesce(days_since_service > 45, false) THEN 'NEEDS REVIEW' ELSE 'READY' END
+    AS derived_claim_readiness_status
+  FROM fact_claims
+)
+"""
+
+AUTHORIZATION_READINESS_FACT_SQL = STAGED_CURRENT_CTE + r"""
+SELECT case_id, clinic_id, payer_type, diagnosis, medication, authorization_type, owner_team, missing_field_count,
+  failed_blocker_count, review_required_count, confidence_band, data_completeness_score, days_to_ready,
+  readiness_status, derived_readiness_status, readiness_status = derived_readiness_status AS readiness_status_consistent,
+  synthetic_only_flag
+FROM derived_cases
+"""
+
+ONBOARDING_READINESS_FACT_SQL = STAGED_CURRENT_CTE + r"""
+SELECT provider_id, specialty, clinic_id, clinic_region, payer_name_mock, insurance_plan_type, onboarding_stage,
+  blocker_category, owner_team, days_in_stage, days_in_stage > 30 AS is_aging, readiness_score, readiness_status,
+  derived_readiness_status, readiness_status = derived_readiness_status AS readiness_status_consistent,
+  synthetic_only_flag
+FROM derived_onboarding
+"""
+
+CLAIM_READINESS_FACT_SQL = STAGED_CURRENT_CTE + r"""
+SELECT claim_id, accession_id_mock, clinic_id, clinic_region, payer_name_mock, plan_type, test_category, owner_team,
+  eligibility_status, prior_auth_status, documentation_status, coding_status, modifier_status, payer_rule_status,
+  timely_filing_status, denial_risk_category, aging_bucket, days_since_service, data_completeness_score,
+  estimated_revenue_at_risk_synthetic, claim_readiness_status, derived_claim_readiness_status,
+  claim_readiness_status = derived_claim_readiness_status AS claim_status_consistent, synthetic_only_flag
+FROM derived_claims
+"""
+
+RCM_CLIENT_REPORTING_MART_SQL = STAGED_CURRENT_CTE + r"""
+SELECT payer_name_mock, clinic_id, count(*) AS claim_count,
+  count(*) FILTER (WHERE claim_readiness_status = 'READY') / count(*) AS clean_claim_readiness_rate,
+  count(*) FILTER (WHERE claim_readiness_status = 'BLOCKED') / count(*) AS blocked_claim_rate,
+  count(*) FILTER (WHERE claim_readiness_status = 'NEEDS REVIEW') / count(*) AS needs_review_claim_rate,
+  count(*) FILTER (WHERE denial_risk_category = 'high') / count(*) AS high_denial_risk_rate,
+  count(*) FILTER (WHERE payer_rule_status = 'fail') / count(*) AS payer_rule_failure_rate,
+  count(*) FILTER (WHERE prior_auth_status = 'missing') / count(*) AS authorization_missing_rate,
+  count(*) FILTER (WHERE documentation_status IN ('incomplete', 'stale')) / count(*) AS documentation_missing_rate,
+  count(*) FILTER (WHERE aging_bucket IN ('61-90', '90+')) AS aging_claims,
+  CAST(sum(CAST(estimated_revenue_at_risk_synthetic AS DECIMAL(18, 2))) AS DOUBLE) AS revenue_at_risk_synthetic,
+  avg(data_completeness_score) FILTER (WHERE NOT isnan(data_completeness_score)) AS avg_data_completeness,
+  true AS synthetic_only_flag
+FROM derived_claims GROUP BY ALL
+"""
+
+HEALTHOPS_CLIENT_REPORTING_MART_SQL = STAGED_CURRENT_CTE + r"""
+, onb AS (
+  SELECT clinic_id, payer_name_mock, count(*) AS provider_records,
+    count(*) FILTER (WHERE readiness_status = 'READY') / count(*) AS onboarding_ready_rate,
+    count(*) FILTER (WHERE readiness_status = 'BLOCKED') / count(*) AS onboarding_blocked_rate,
+    avg(days_in_stage) AS avg_days_in_stage,
+    count(*) FILTER (WHERE days_in_stage > 30) / count(*) AS aging_task_rate
+  FROM derived_onboarding GROUP BY ALL
+), pa AS (
+  SELECT clinic_id, count(*) AS pa_cases,
+    count(*) FILTER (WHERE readiness_status = 'READY') / count(*) AS pa_ready_rate,
+    count(*) FILTER (WHERE readiness_status = 'BLOCKED') / count(*) AS pa_blocked_rate,
+    count(*) FILTER (WHERE readiness_status = 'NEEDS REVIEW') / count(*) AS pa_needs_review_rate,
+    avg(data_completeness_score) FILTER (WHERE NOT isnan(data_completeness_score)) AS pa_avg_completeness
+  FROM derived_cases GROUP BY ALL
+)
+SELECT onb.*, pa.pa_cases, pa.pa_ready_rate, pa.pa_blocked_rate, pa.pa_needs_review_rate, pa.pa_avg_completeness,
+  true AS synthetic_only_flag
+FROM onb LEFT JOIN pa USING (clinic_id)
+"""
+
+STATUS_DRIFT_REPORT_SQL = STAGED_CURRENT_CTE + r"""
+SELECT workflow, clinic_id, stored_status, derived_status, count(*) AS records FROM (
+  SELECT 'prior_auth' AS workflow, clinic_id, readiness_status AS stored_status,
+         derived_readiness_status AS derived_status FROM derived_cases WHERE readiness_status <> derived_readiness_status
+  UNION ALL
+  SELECT 'onboarding', clinic_id, readiness_status, derived_readiness_status FROM derived_onboarding
+  WHERE readiness_status <> derived_readiness_status
+  UNION ALL
+  SELECT 'claims', clinic_id, claim_readiness_status, derived_claim_readiness_status FROM derived_claims
+  WHERE claim_readiness_status <> derived_claim_readiness_status
+) GROUP BY ALL
+"""
