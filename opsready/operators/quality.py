@@ -9,7 +9,6 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from opsready import BLOCKED, STATES
 from opsready.functions import is_unassigned
@@ -159,11 +158,16 @@ def with_verdict(checks: DataFrame) -> DataFrame:
 
 def duplicate_profile(df: DataFrame, table: str, id_column: str) -> DataFrame:
     """Rows, extra rows per id (NULL is one value), repeated ids and exact
-    repeat rows, from a two-level aggregation: whole rows, then ids."""
-    comparable = [F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, MapType) else F.col(f.name)
-                  for f in df.schema.fields]
-    rows = df.select(*comparable).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_id = rows.groupBy(id_column).agg(F.sum("_copies").alias("_n"), F.sum(F.col("_copies") - 1).alias("_rep"))
+    repeat rows.
+
+    Whole rows are compared by the SHA-256 of their canonical JSON, so the
+    first aggregation shuffles (id, digest) pairs instead of whole rows; both
+    aggregations combine partially on every task first, so an id held by a
+    large share of the rows never reaches one task as raw rows."""
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
+    rows = df.select(F.col(id_column).alias("_id"), digest.alias("_row")).groupBy("_id", "_row") \
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    per_id = rows.groupBy("_id").agg(F.sum("_copies").alias("_n"), F.sum(F.col("_copies") - 1).alias("_rep"))
     return per_id.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("extra_rows"),
