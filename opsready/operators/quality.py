@@ -9,6 +9,7 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from opsready import BLOCKED, STATES
 from opsready.functions import is_unassigned
@@ -156,24 +157,46 @@ def with_verdict(checks: DataFrame) -> DataFrame:
     return checks.unionByName(verdict)
 
 
-def duplicate_profile(df: DataFrame, table: str, id_column: str) -> DataFrame:
-    """Rows, extra rows per id (NULL is one value), repeated ids and exact
-    repeat rows.
-
-    Whole rows are compared by the SHA-256 of their canonical JSON, so the
-    first aggregation shuffles (id, digest) pairs instead of whole rows; both
-    aggregations combine partially on every task first, so an id held by a
-    large share of the rows never reaches one task as raw rows."""
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
-    rows = df.select(F.col(id_column).alias("_id"), digest.alias("_row")).groupBy("_id", "_row") \
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    per_id = rows.groupBy("_id").agg(F.sum("_copies").alias("_n"), F.sum(F.col("_copies") - 1).alias("_rep"))
-    return per_id.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("extra_rows"),
-        F.count_if(F.col("_n") > 1).cast("long").alias("duplicated_ids"),
-        F.coalesce(F.sum("_rep"), F.lit(0)).cast("long").alias("exact_repeat_rows"),
-    ).select(F.lit(table).alias("table_name"), F.lit(id_column).alias("id_column"), "*")
+def row_digest(df: DataFrame) -> Column:
+    """A 128-bit digest of the whole row: two xxhash64 chains over every
+    column and its NULL flag (Spark's hashes skip NULLs, so the flags keep
+    (NULL, x) apart from (x, NULL)), seeded apart by a leading constant.  Maps
+    are hashed through their JSON text.  For 10^12 distinct rows the chance of
+    any collision is about 1e-15; computing it costs a fraction of a
+    cryptographic digest of the row's text."""
+    parts = []
+    for f in df.schema.fields:
+        value = F.to_json(F.col(f.name)) if isinstance(f.dataType, MapType) else F.col(f.name)
+        parts += [value, F.col(f.name).isNull()]
+    return F.struct(F.xxhash64(F.lit(1), *parts).alias("a"), F.xxhash64(F.lit(2), *reversed(parts)).alias("b"))
+
+
+def duplicate_profile(df: DataFrame, table: str, id_columns) -> DataFrame:
+    """Per id column: rows, extra rows per id (NULL is one value), repeated
+    ids and exact repeat rows.
+
+    Whole rows are compared by a 128-bit digest (:func:`row_digest`),
+    computed once per table however many id columns are profiled: one
+    aggregation by (ids, digest) feeds every id column, so it shuffles digests
+    instead of whole rows.  Every aggregation combines partially on each task
+    first, so an id held by a large share of the rows never reaches one task
+    as raw rows."""
+    id_columns = [id_columns] if isinstance(id_columns, str) else list(id_columns)
+    names = [f"_id{i}" for i in range(len(id_columns))]
+    digest = row_digest(df)
+    rows = (df.select(*[F.col(c).alias(n) for c, n in zip(id_columns, names)], digest.alias("_row"))
+            .groupBy(*names, "_row").agg(F.count(F.lit(1)).alias("_copies")))
+    out = None
+    for column, name in zip(id_columns, names):
+        per_id = rows.groupBy(name).agg(F.sum("_copies").alias("_n"), F.sum(F.col("_copies") - 1).alias("_rep"))
+        part = per_id.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
+            F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("extra_rows"),
+            F.count_if(F.col("_n") > 1).cast("long").alias("duplicated_ids"),
+            F.coalesce(F.sum("_rep"), F.lit(0)).cast("long").alias("exact_repeat_rows"),
+        ).select(F.lit(table).alias("table_name"), F.lit(column).alias("id_column"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 # Expected status mix per operating scenario, in percent, inclusive:

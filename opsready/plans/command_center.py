@@ -8,14 +8,7 @@ from opsready.operators import queues as q
 from opsready.plans.metrics import kpis_from_stack
 from opsready.plans.queues import CASE_ITEM_INPUTS, CLAIM_ITEM_INPUTS, ONB_ITEM_INPUTS, items_from_current
 from opsready.plans.readiness import current_cases, current_claims, current_onboarding
-from opsready.sources.storage import checkpoint_dir, write_table
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-    return df.checkpoint(eager=True)
+from opsready.sources.storage import checkpointed, write_table
 
 
 def command_center_refresh(spark: SparkSession, base_dir: str, top_limit: int = 6) -> DataFrame:
@@ -27,9 +20,9 @@ def command_center_refresh(spark: SparkSession, base_dir: str, top_limit: int =
     and checkpointed to the cluster's checkpoint folder; every output derives
     from those frames, and top actions read the written queue.  Every output
     is overwritten, so a rerun after a stop replaces it."""
-    cases = _checkpointed(current_cases(spark, base_dir, CASE_ITEM_INPUTS))
-    onb = _checkpointed(current_onboarding(spark, base_dir, ONB_ITEM_INPUTS))
-    claims = _checkpointed(current_claims(spark, base_dir, CLAIM_ITEM_INPUTS + ("aging_bucket",)))
+    cases = checkpointed(current_cases(spark, base_dir, CASE_ITEM_INPUTS))
+    onb = checkpointed(current_onboarding(spark, base_dir, ONB_ITEM_INPUTS))
+    claims = checkpointed(current_claims(spark, base_dir, CLAIM_ITEM_INPUTS + ("aging_bucket",)))
 
     queue = q.unified_work_queue(items_from_current(cases, onb, claims), ordered=True)
     queue = write_table(queue, spark, "command_center/work_queue", base_dir)

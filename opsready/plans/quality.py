@@ -35,11 +35,11 @@ def onboarding_quality_suite(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dq_duplicate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    pairs = [("authorization_cases", "case_id"), ("provider_onboarding", "provider_id"),
-             ("lab_claims", "claim_id"), ("lab_claims", "accession_id_mock"), ("case_payloads", "doc_id")]
+    profiled = [("authorization_cases", ("case_id",)), ("provider_onboarding", ("provider_id",)),
+                ("lab_claims", ("claim_id", "accession_id_mock")), ("case_payloads", ("doc_id",))]
     out = None
-    for table, column in pairs:
-        part = dq.duplicate_profile(read_table(spark, base_dir, table), table, column)
+    for table, columns in profiled:
+        part = dq.duplicate_profile(read_table(spark, base_dir, table), table, columns)
         out = part if out is None else out.unionByName(part)
     return out
 

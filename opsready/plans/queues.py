@@ -8,7 +8,7 @@ from opsready.operators import queues as q
 from opsready.plans.readiness import (CLAIM_RULE_INPUTS, CURRENT_RECORDS_CTE, EVALUATE_CLAIMS_SQL, current_cases,
                                       current_claims, current_onboarding)
 from opsready.sources.schemas import WORKFLOWS
-from opsready.sources.storage import write_table
+from opsready.sources.storage import checkpointed, write_table
 from opsready.sources.tables import read_table
 
 CASE_ITEM_INPUTS = ("clinic_id", "payer_type", "readiness_status", "missing_field_count", "top_missing_field",
@@ -39,8 +39,13 @@ def queue_frame(spark: SparkSession, base_dir: str, ordered: bool = False) -> Da
 
 
 def unified_work_queue(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Non-READY items with severity and action, written in priority order."""
-    return write_table(queue_frame(spark, base_dir, ordered=True), spark, "unified_work_queue", base_dir)
+    """Non-READY items with severity and action, written in priority order.
+
+    The global sort samples its input to pick range boundaries; the unsorted
+    queue is checkpointed first so that sampling reads the materialised queue
+    instead of re-running version selection and rule evaluation."""
+    unsorted = checkpointed(queue_frame(spark, base_dir, ordered=False))
+    return write_table(q.priority_order(unsorted), spark, "unified_work_queue", base_dir)
 
 
 def top_actions(spark: SparkSession, base_dir: str, limit: int = 6) -> DataFrame:

@@ -58,3 +58,12 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, base_dir: str = N
     location = path or table_location(spark, name, base_dir)
     df.write.mode("overwrite").format(fmt).save(location)
     return spark.read.format(fmt).load(location)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` with a reliable checkpoint in the cluster's
+    checkpoint folder, cutting its lineage."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    return df.checkpoint(eager=True)
