@@ -94,24 +94,41 @@ def top_claim_blockers(spark: SparkSession, base_dir: str, n: int = 5) -> DataFr
 def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored-status changes between consecutive versions of each record.
 
-    Rows are hash-partitioned by id once; the per-(id, timestamp) version
-    collapse and the ``lag`` over each id's versions both reuse that
-    partitioning, so the job shuffles the raw rows a single time."""
+    Versions are collapsed per (id, extracted_at) with partial aggregation,
+    then range-partitioned on (id, extracted_at), so even a record holding a
+    large share of all rows is split across tasks.  Consecutive pairs are
+    taken inside each (partition, id) run; the pair that crosses a partition
+    boundary comes from one summary row per (id, partition), which is bounded
+    by the number of partitions."""
     out = None
     for workflow, (table, key, status) in WORKFLOWS.items():
         raw = read_table(spark, base_dir, table).select(key, "extracted_at", status).where(F.col(key).isNotNull())
-        versions = (raw.repartition(key).groupBy(key, "extracted_at")
-                    .agg(F.min(status).alias("status")))
-        w = Window.partitionBy(key).orderBy("extracted_at")
-        pairs = (versions.select(F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),
-                                 (F.row_number().over(w) > 1).alias("_has_prev"))
-                 .where("_has_prev"))
-        part = pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions")) \
+        part = consecutive_pairs(raw, key, "extracted_at", status).groupBy("from_status", "to_status") \
+            .agg(F.count(F.lit(1)).alias("transitions")) \
             .select(F.lit(workflow).alias("workflow"), "from_status", "to_status", "transitions")
         out = part if out is None else out.unionByName(part)
     return out
 
 
+def consecutive_pairs(rows: DataFrame, key: str, ts: str, value: str) -> DataFrame:
+    """(from_status, to_status) for consecutive versions of each key.
+
+    Rows sharing a key and timestamp count as one version (the smallest
+    value stands for it)."""
+    versions = rows.groupBy(key, ts).agg(F.min(value).alias("_value"))
+    ranged = versions.repartitionByRange(key, ts).withColumn("_part", F.spark_partition_id())
+    run = Window.partitionBy("_part", key).orderBy(ts)
+    inside = (ranged.select(F.lag("_value").over(run).alias("from_status"), F.col("_value").alias("to_status"),
+                            F.row_number().over(run).alias("_n"))
+              .where(F.col("_n") > 1).drop("_n"))
+    runs = ranged.groupBy(key, "_part").agg(F.min_by("_value", ts).alias("_first"),
+                                            F.max_by("_value", ts).alias("_last"))
+    order = Window.partitionBy(key).orderBy("_part")
+    across = (runs.select(F.lag("_last").over(order).alias("from_status"), F.col("_first").alias("to_status"),
+                          F.row_number().over(order).alias("_n"))
+              .where(F.col("_n") > 1).drop("_n"))
+    return inside.unionByName(across)
+
 # Reference SQL (DuckDB) for the queue jobs; tests compare with it.
 RCM_WORK_QUEUE_SQL = CURRENT_RECORDS_CTE + r"""
 SELECT claim_id, payer_name_mock, clinic_id, test_category, claim_readiness_status, denial_risk_category,

@@ -117,3 +117,31 @@ def test_command_center_refresh_equals_its_parts(spark, data_dir):
     assert_same(spark_rows(matrix), spark_rows(metrics.status_by_workflow(spark, folder)))
     top = spark.read.parquet(table_location(spark, "command_center/top_actions", folder))
     assert_same(spark_rows(top), spark_rows(queues.top_actions(spark, folder)))
+
+
+def test_consecutive_pairs_split_a_hot_record(spark):
+    """One record holding most rows is split across tasks; the pairs equal a
+    brute-force walk over each record's versions."""
+    import random
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+    rng = random.Random(3)
+    statuses = ["READY", "BLOCKED", "NEEDS REVIEW", None]
+    rows = [("HOT", t, rng.choice(statuses)) for t in range(6000)]
+    rows += [(f"R{i}", t, rng.choice(statuses)) for i in range(300) for t in range(rng.randint(1, 4))]
+    rows += [("HOT", 10, "READY"), ("HOT", 10, "BLOCKED")]
+    df = spark.createDataFrame(rows, "id string, ts long, status string")
+    got = Counter((r.from_status, r.to_status)
+                  for r in queues.consecutive_pairs(df.repartition(8), "id", "ts", "status").collect())
+    by_key = {}
+    for k, t, v in rows:
+        by_key.setdefault(k, {}).setdefault(t, []).append(v)
+    want = Counter()
+    for versions in by_key.values():
+        ordered = [min([v for v in vs if v is not None], default=None) for _, vs in sorted(versions.items())]
+        want.update(zip(ordered, ordered[1:]))
+    assert got == want
+    parts = (df.repartitionByRange(8, "id", "ts").where(F.col("id") == "HOT")
+             .select(F.spark_partition_id().alias("p")).distinct().count())
+    assert parts > 1
