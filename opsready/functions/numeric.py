@@ -33,4 +33,4 @@ def cents(c) -> Column:
 
 def whole_percent_text(score) -> Column:
     """100 x score rounded to a whole number, ties to even, as text."""
-    return F.bround(_col(score) * F.lit(100.0), 0).cast("long").cast("string")
+    return F.bround(_col(score) * F.lit(100.0), 0).try_cast("long").cast("string")

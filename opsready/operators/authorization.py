@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from opsready import BLOCKED, NEEDS_REVIEW, READY
 from opsready.functions import empty_string_array, norm, not_nan, strip, whole_percent_text, with_default
-from opsready.operators.rules import classify, explanation, rule
+from opsready.operators.rules import classify, explanation, materialize, rule
 
 # Missing fields that block a case outright.
 CRITICAL_FIELDS = ("diagnosis", "medication", "authorization_type", "disease_activity_evidence",
                    "provider_specialty")
 
 
-def authorization_evaluation_columns() -> dict:
+def authorization_evaluation(df: DataFrame):
+    """(frame with hidden rule columns, named evaluation Columns)."""
     failed = with_default("failed_blocker_count", 0)
     missing_n = with_default("missing_field_count", 0)
     review_n = with_default("review_required_count", 0)
@@ -30,10 +31,11 @@ def authorization_evaluation_columns() -> dict:
         rule(not_nan(score) & (score < 0.85),
              F.concat(F.lit("data completeness "), whole_percent_text(score), F.lit("% below 85%"))),
     ]
+    df, blockers, reviews = materialize(df, blockers, reviews, prefix="_case")
     out = classify(blockers, reviews)
     out["missing_fields"] = F.when((missing_n > 0) & field.isNotNull() & (field != ""),
                                    F.array(field)).otherwise(empty_string_array())
-    return out
+    return df, out
 
 
 def evaluate_authorization(df: DataFrame, keep=("case_id",)) -> DataFrame:
@@ -42,14 +44,14 @@ def evaluate_authorization(df: DataFrame, keep=("case_id",)) -> DataFrame:
     A NULL completeness score counts as 0.0 and so asks for review; NaN fires
     nothing.  ``missing_fields`` lists the stripped top missing field whenever
     the count is positive, whatever the status."""
-    e = authorization_evaluation_columns()
+    df, e = authorization_evaluation(df)
     return df.select(*keep, e["status"].alias("status"), e["blockers"].alias("blockers"),
                      e["review_reasons"].alias("review_reasons"),
                      e["missing_fields"].alias("missing_fields"))
 
 
 def explain_authorization(df: DataFrame) -> DataFrame:
-    e = authorization_evaluation_columns()
+    df, e = authorization_evaluation(df)
     return df.select("case_id", e["status"].alias("status"),
                      explanation(e["status"], e["blockers"], e["review_reasons"]).alias("explanation"))
 
@@ -57,7 +59,7 @@ def explain_authorization(df: DataFrame) -> DataFrame:
 def authorization_path_to_ready(df: DataFrame,
                                 ready_step: str = "No action needed — case is READY") -> DataFrame:
     """One row per ordered step that would make a case READY."""
-    e = authorization_evaluation_columns()
+    df, e = authorization_evaluation(df)
     steps = (F.when(e["status"] == BLOCKED,
                     F.transform(e["blockers"], lambda b: F.concat(F.lit("Resolve blocker: "), b)))
              .when(e["status"] == NEEDS_REVIEW,
@@ -71,4 +73,4 @@ def authorization_path_to_ready(df: DataFrame,
 
 
 __all__ = ["evaluate_authorization", "explain_authorization", "authorization_path_to_ready",
-           "authorization_evaluation_columns", "CRITICAL_FIELDS", "READY"]
+           "authorization_evaluation", "CRITICAL_FIELDS", "READY"]

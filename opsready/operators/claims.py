@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from opsready import BLOCKED, NEEDS_REVIEW
 from opsready.functions import cents, norm, not_nan, whole_percent_text, with_default
-from opsready.operators.rules import classify, explanation, first_category, rule
+from opsready.operators.rules import classify, explanation, first_category, materialize, rule
 
 CLAIM_STATUS_COLUMNS = (
     "eligibility_status", "prior_auth_status", "documentation_status", "coding_status",
@@ -69,26 +69,27 @@ def _rules(c: dict):
     return b, r
 
 
-def claim_evaluation_columns(df: DataFrame) -> dict:
-    """Named evaluation Columns over raw claim columns of ``df``."""
+def claim_evaluation(df: DataFrame):
+    """(frame with hidden rule columns, named evaluation Columns) for raw
+    claim columns of ``df``."""
     c = {k: norm(k) for k in CLAIM_STATUS_COLUMNS}
     c["failed_rule_count"] = with_default("failed_rule_count", 0)
     c["review_required_count"] = with_default("review_required_count", 0)
     c["data_completeness_score"] = with_default("data_completeness_score", 1.0)
     c["days_since_service"] = with_default("days_since_service", 0)
-    blockers, reviews = _rules(c)
+    df, blockers, reviews = materialize(df, *_rules(c), prefix="_claim")
     out = classify(blockers, reviews)
     out["primary_category"] = F.coalesce(first_category(blockers), first_category(reviews))
     out["denial_risk"] = (F.when(out["_blocked"], F.lit("high"))
                           .when(out["_review"], F.lit("medium")).otherwise(F.lit("low")))
-    return out
+    return df, out
 
 
 def evaluate_claims(df: DataFrame, keep=("claim_id",)) -> DataFrame:
     """Status, ordered blockers and review reasons, primary category and
     denial-risk label per claim.  Denial risk relabels the status; it is not a
     prediction."""
-    e = claim_evaluation_columns(df)
+    df, e = claim_evaluation(df)
     return df.select(*keep, e["status"].alias("status"), e["blockers"].alias("blockers"),
                      e["review_reasons"].alias("review_reasons"),
                      e["primary_category"].alias("primary_category"),
@@ -132,7 +133,7 @@ def revenue_at_risk_column(test_category: Column, denial_risk: Column, days: Col
 
 
 def claim_revenue_at_risk(df: DataFrame) -> DataFrame:
-    e = claim_evaluation_columns(df)
+    df, e = claim_evaluation(df)
     return df.select("claim_id", revenue_at_risk_column(
         F.col("test_category"), e["denial_risk"], F.col("days_since_service")).alias("revenue_at_risk"))
 
@@ -149,7 +150,7 @@ def claim_issue_counts(df: DataFrame) -> DataFrame:
 
 def claim_readiness_snapshot(df: DataFrame, extra=()) -> DataFrame:
     """Evaluation, bucket and revenue at risk of each claim version."""
-    e = claim_evaluation_columns(df)
+    df, e = claim_evaluation(df)
     return df.select(
         "claim_id", "extracted_at", *extra,
         e["status"].alias("status"), e["primary_category"].alias("primary_category"),
@@ -162,6 +163,6 @@ def claim_readiness_snapshot(df: DataFrame, extra=()) -> DataFrame:
 
 __all__ = [
     "coerce_fields", "evaluate_claims", "explain_claims", "aging_bucket", "claim_revenue_at_risk",
-    "claim_issue_counts", "claim_readiness_snapshot", "claim_evaluation_columns",
+    "claim_issue_counts", "claim_readiness_snapshot", "claim_evaluation",
     "aging_bucket_column", "revenue_at_risk_column", "BLOCKED", "NEEDS_REVIEW",
 ]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsready.functions import UNASSIGNED_RULE_VALUES, norm, not_nan, two_decimals_text, with_default
-from opsready.operators.rules import classify, explanation, rule
+from opsready.operators.rules import classify, explanation, first_category, materialize, rule
 
 ONBOARDING_STATUS_COLUMNS = (
     "credentialing_status", "contract_status", "directory_status", "enrollment_status",
@@ -14,7 +14,8 @@ ONBOARDING_STATUS_COLUMNS = (
 GOOD_STATUS_VALUES = ("complete", "active", "updated", "enrolled", "current", "verified", "set")
 
 
-def onboarding_evaluation_columns() -> dict:
+def onboarding_evaluation(df: DataFrame):
+    """(frame with hidden rule columns, named evaluation Columns)."""
     s = {k: norm(k) for k in ONBOARDING_STATUS_COLUMNS}
     owner = norm("owner_team")
     days = with_default("days_in_stage", 0)
@@ -40,22 +41,24 @@ def onboarding_evaluation_columns() -> dict:
         rule(not_nan(score) & (score >= 0.5) & (score < 0.8),
              F.concat(F.lit("medium readiness score ("), two_decimals_text(score), F.lit(")"))),
     ]
+    df, blockers, reviews = materialize(df, blockers, reviews, prefix="_onb")
     out = classify(blockers, reviews)
-    out["category"] = (F.when(out["_blocked"], F.get(out["blockers"], 0))
-                       .when(out["_review"], F.when(days > 30, F.lit("aging onboarding task"))
+    aging = reviews[2].predicate
+    out["category"] = (F.when(out["_blocked"], first_category(blockers))
+                       .when(out["_review"], F.when(aging, F.lit("aging onboarding task"))
                              .otherwise(F.lit("review required")))
                        .otherwise(F.lit(None).cast("string")))
-    return out
+    return df, out
 
 
 def evaluate_onboarding(df: DataFrame, keep=("provider_id",)) -> DataFrame:
-    e = onboarding_evaluation_columns()
+    df, e = onboarding_evaluation(df)
     return df.select(*keep, e["status"].alias("status"), e["blockers"].alias("blockers"),
                      e["review_reasons"].alias("review_reasons"), e["category"].alias("category"))
 
 
 def explain_onboarding(df: DataFrame) -> DataFrame:
-    e = onboarding_evaluation_columns()
+    df, e = onboarding_evaluation(df)
     return df.select("provider_id", e["status"].alias("status"),
                      explanation(e["status"], e["blockers"], e["review_reasons"]).alias("explanation"))
 
@@ -70,4 +73,4 @@ def onboarding_score(df: DataFrame) -> DataFrame:
 
 
 __all__ = ["evaluate_onboarding", "explain_onboarding", "onboarding_score",
-           "onboarding_evaluation_columns", "ONBOARDING_STATUS_COLUMNS"]
+           "onboarding_evaluation", "ONBOARDING_STATUS_COLUMNS"]

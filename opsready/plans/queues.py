@@ -20,7 +20,7 @@ CLAIM_ITEM_INPUTS = CLAIM_RULE_INPUTS + ("clinic_id", "payer_name_mock", "claim_
 
 
 def items_from_current(cases: DataFrame, onboarding: DataFrame, claims: DataFrame) -> DataFrame:
-    e = cl.claim_evaluation_columns(claims)
+    claims, e = cl.claim_evaluation(claims)
     return (q.authorization_items(cases)
             .unionByName(q.onboarding_items(onboarding))
             .unionByName(q.claim_items(claims, e["primary_category"])))
@@ -86,7 +86,7 @@ def onboarding_work_queue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_claim_blockers(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     claims = current_claims(spark, base_dir, CLAIM_RULE_INPUTS)
-    e = cl.claim_evaluation_columns(claims)
+    claims, e = cl.claim_evaluation(claims)
     return q.top_categories(claims.select(e["primary_category"].alias("primary_category")),
                             "primary_category", n, "claims")
 

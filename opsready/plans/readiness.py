@@ -101,8 +101,8 @@ def record_drilldown(spark: SparkSession, base_dir: str, ids=None) -> DataFrame:
     Parquet scan as a pushed ``In`` filter."""
     cases = _current_where(spark, base_dir, "authorization_cases", ids, PA_RULE_INPUTS + ("readiness_status",))
     claims = _current_where(spark, base_dir, "lab_claims", ids, CLAIM_RULE_INPUTS + ("claim_readiness_status",))
-    ea = pa.authorization_evaluation_columns()
-    ec = cl.claim_evaluation_columns(claims)
+    cases, ea = pa.authorization_evaluation(cases)
+    claims, ec = cl.claim_evaluation(claims)
     a = cases.select(F.lit("prior_auth").alias("workflow"), F.col("case_id").alias("record_id"),
                      F.col("readiness_status").alias("stored_status"), ea["status"].alias("evaluated_status"),
                      explanation(ea["status"], ea["blockers"], ea["review_reasons"]).alias("explanation"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from opsready.operators import facts, marts
 from opsready.plans.readiness import CURRENT_RECORDS_CTE
 from opsready.sources.current import latest_versions
-from opsready.operators.onboarding import onboarding_evaluation_columns
+from opsready.operators.onboarding import onboarding_evaluation
 from opsready.sources.ingest import fold_case, stage
 from opsready.sources.merge import merge_current
 from opsready.sources.schemas import TABLES
@@ -188,7 +188,8 @@ def onboarding_rule_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
     warehouse rules disagree.  Both statuses come from the same current row in
     one projection (the warehouse side after case folding), so no join."""
     rows = _fact_inputs_raw(spark, base_dir, "provider_onboarding", _ONB_INPUT)
-    app = rows.withColumn("app_status", onboarding_evaluation_columns()["status"])
+    rows, e = onboarding_evaluation(rows)
+    app = rows.withColumn("app_status", e["status"])
     both = fold_case(app, "provider_onboarding").withColumn("warehouse_status", facts.onboarding_derived_status())
     return both.where(F.col("app_status") != F.col("warehouse_status")).select(
         "provider_id", "app_status", "warehouse_status")
