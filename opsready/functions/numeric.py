@@ -23,7 +23,7 @@ def two_decimals_text(c) -> Column:
 
     ``format_number`` rounds the exact binary value, unlike ``round`` on a
     double, so e.g. 2.675 becomes 2.67 as in most languages' formatting."""
-    return F.regexp_replace(F.format_number(_col(c), 2), ",", "")
+    return F.translate(F.format_number(_col(c), 2), ",", "")
 
 
 def cents(c) -> Column:
