@@ -252,3 +252,21 @@ SELECT cc.claim_id,
     * (1.0 + least(CAST(coalesce(cc.days_since_service, 0) AS DOUBLE), 120.0) / 120.0)) AS DOUBLE) AS revenue_at_risk
 FROM current_claims cc JOIN e USING (claim_id)
 """
+
+EXPLAIN_CLAIMS_SQL = r"""
+WITH evaluated AS (""" + EVALUATE_CLAIMS_SQL + r""")
+SELECT claim_id, status,
+  CASE status WHEN 'READY' THEN 'READY — all readiness checks pass'
+              WHEN 'BLOCKED' THEN status || ' — ' || array_to_string(blockers, '; ')
+              ELSE status || ' — ' || array_to_string(review_reasons, '; ') END AS explanation
+FROM evaluated
+"""
+
+EXPLAIN_AUTHORIZATION_SQL = r"""
+WITH evaluated AS (""" + EVALUATE_AUTHORIZATION_SQL + r""")
+SELECT case_id, status,
+  CASE status WHEN 'READY' THEN 'READY — all readiness checks pass'
+              WHEN 'BLOCKED' THEN status || ' — ' || array_to_string(blockers, '; ')
+              ELSE status || ' — ' || array_to_string(review_reasons, '; ') END AS explanation
+FROM evaluated
+"""
