@@ -270,3 +270,45 @@ SELECT case_id, status,
               ELSE status || ' — ' || array_to_string(review_reasons, '; ') END AS explanation
 FROM evaluated
 """
+
+EVALUATE_ONBOARDING_SQL = CURRENT_RECORDS_CTE + r"""
+, c AS (
+  SELECT provider_id,
+    lower(trim(credentialing_status, ' ' || chr(9))) AS cred, lower(trim(contract_status, ' ' || chr(9))) AS con,
+    lower(trim(directory_status, ' ' || chr(9))) AS dir, lower(trim(enrollment_status, ' ' || chr(9))) AS enr,
+    lower(trim(documentation_status, ' ' || chr(9))) AS doc, lower(trim(caqh_status, ' ' || chr(9))) AS caqh,
+    lower(trim(npi_status, ' ' || chr(9))) AS npi, lower(trim(license_status, ' ' || chr(9))) AS lic,
+    lower(trim(effective_date_status, ' ' || chr(9))) AS eff, lower(trim(owner_team, ' ' || chr(9))) AS owner,
+    coalesce(days_in_stage, 0) AS dd, coalesce(readiness_score, 1.0) AS sc
+  FROM current_onboarding
+), h AS (
+  SELECT *,
+    list_filter([CASE WHEN cred = 'missing' THEN 'missing credentialing packet' END,
+                 CASE WHEN con = 'not_active' THEN 'payer contract not active' END,
+                 CASE WHEN lic IN ('missing', 'expired') THEN 'missing state license verification' END,
+                 CASE WHEN npi IN ('missing', 'mismatch') THEN 'NPI mismatch' END,
+                 CASE WHEN eff = 'missing' THEN 'effective date missing' END,
+                 CASE WHEN dir = 'not_updated' THEN 'provider directory not updated' END,
+                 CASE WHEN enr = 'not_enrolled' THEN 'enrollment incomplete' END], lambda x: x IS NOT NULL) AS blockers,
+    list_filter([CASE WHEN caqh = 'stale' THEN 'CAQH attestation stale' END,
+                 CASE WHEN doc = 'incomplete' THEN 'documentation incomplete' END,
+                 CASE WHEN dd > 30 THEN 'aging onboarding task (' || CAST(dd AS VARCHAR) || ' days in stage)' END,
+                 CASE WHEN owner IS NULL OR owner IN ('', 'unassigned', 'none', 'n/a')
+                      THEN 'owner/team not assigned' END,
+                 CASE WHEN cred IN ('in_progress', 'pending') THEN 'credentialing status in progress' END,
+                 CASE WHEN con IN ('in_progress', 'pending') THEN 'contract status in progress' END,
+                 CASE WHEN enr IN ('in_progress', 'pending') THEN 'enrollment status in progress' END,
+                 CASE WHEN NOT isnan(sc) AND sc >= 0.5 AND sc < 0.8
+                      THEN 'medium readiness score (' || printf('%.2f', sc) || ')' END],
+                lambda x: x IS NOT NULL) AS reviews
+  FROM c
+)
+SELECT provider_id,
+  CASE WHEN len(blockers) > 0 THEN 'BLOCKED' WHEN len(reviews) > 0 THEN 'NEEDS REVIEW' ELSE 'READY' END AS status,
+  blockers,
+  CASE WHEN len(blockers) > 0 THEN []::VARCHAR[] ELSE reviews END AS review_reasons,
+  CASE WHEN len(blockers) > 0 THEN blockers[1]
+       WHEN len(reviews) > 0 THEN CASE WHEN dd > 30 THEN 'aging onboarding task' ELSE 'review required' END
+  END AS category
+FROM h
+"""

@@ -16,6 +16,7 @@ CASES = [
     (readiness.evaluate_authorization, readiness.EVALUATE_AUTHORIZATION_SQL),
     (readiness.claim_revenue_at_risk, readiness.CLAIM_REVENUE_AT_RISK_SQL),
     (readiness.explain_claims, readiness.EXPLAIN_CLAIMS_SQL),
+    (readiness.evaluate_onboarding, readiness.EVALUATE_ONBOARDING_SQL),
     (readiness.explain_authorization, readiness.EXPLAIN_AUTHORIZATION_SQL),
     (metrics.status_rates, metrics.STATUS_RATES_SQL),
     (metrics.status_distribution, metrics.STATUS_DISTRIBUTION_SQL),
