@@ -312,3 +312,24 @@ SELECT provider_id,
   END AS category
 FROM h
 """
+
+READINESS_STATUS_ONLY_SQL = r"""
+WITH ea AS (""" + EVALUATE_AUTHORIZATION_SQL + r"""),
+eo AS (""" + EVALUATE_ONBOARDING_SQL + r"""),
+ec AS (""" + EVALUATE_CLAIMS_SQL + r""")
+SELECT 'prior_auth' AS workflow, case_id AS record_id, status FROM ea
+UNION ALL SELECT 'onboarding', provider_id, status FROM eo
+UNION ALL SELECT 'claims', claim_id, status FROM ec
+"""
+
+AUTHORIZATION_PATH_TO_READY_SQL = r"""
+WITH evaluated AS (""" + EVALUATE_AUTHORIZATION_SQL + r"""),
+steps AS (
+  SELECT case_id,
+    CASE status WHEN 'BLOCKED' THEN list_transform(blockers, lambda b: 'Resolve blocker: ' || b)
+                WHEN 'NEEDS REVIEW' THEN list_transform(review_reasons, lambda r: 'Clear review item: ' || r)
+                ELSE ['No action needed — case is READY'] END AS s
+  FROM evaluated
+)
+SELECT case_id, CAST(generate_subscripts(s, 1) AS INTEGER) AS step_no, unnest(s) AS step FROM steps
+"""

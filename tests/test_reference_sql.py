@@ -17,6 +17,8 @@ CASES = [
     (readiness.claim_revenue_at_risk, readiness.CLAIM_REVENUE_AT_RISK_SQL),
     (readiness.explain_claims, readiness.EXPLAIN_CLAIMS_SQL),
     (readiness.evaluate_onboarding, readiness.EVALUATE_ONBOARDING_SQL),
+    (readiness.readiness_status_only, readiness.READINESS_STATUS_ONLY_SQL),
+    (readiness.authorization_path_to_ready, readiness.AUTHORIZATION_PATH_TO_READY_SQL),
     (readiness.explain_authorization, readiness.EXPLAIN_AUTHORIZATION_SQL),
     (metrics.status_rates, metrics.STATUS_RATES_SQL),
     (metrics.status_distribution, metrics.STATUS_DISTRIBUTION_SQL),
