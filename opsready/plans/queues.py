@@ -191,3 +191,31 @@ WITH versions AS (
 )
 SELECT workflow, from_status, to_status, count(*) AS transitions FROM pairs WHERE n > 1 GROUP BY ALL
 """
+
+QUEUE_WITH_SEVERITY_CTE = r"""
+WITH items AS (""" + WORK_ITEMS_UNION_SQL + r"""),
+queue AS (
+  SELECT *, CASE
+    WHEN owner_team IS NULL OR lower(trim(owner_team, ' ' || chr(9))) IN ('', 'unassigned', 'none', 'n/a', 'nan')
+      THEN 'High'
+    WHEN readiness_status = 'BLOCKED' AND (age_days >= CASE module WHEN 'Prior auth' THEN 14
+         WHEN 'Provider onboarding' THEN 30 WHEN 'Revenue cycle' THEN 60 ELSE 30 END OR synthetic_impact >= 600)
+      THEN 'High'
+    WHEN readiness_status IN ('BLOCKED', 'NEEDS REVIEW') THEN 'Medium' ELSE 'Low' END AS severity
+  FROM items WHERE readiness_status IS DISTINCT FROM 'READY'
+)
+"""
+
+QUEUE_SEVERITY_COUNTS_SQL = QUEUE_WITH_SEVERITY_CTE + r"""
+SELECT count(*) FILTER (WHERE severity = 'High') AS high, count(*) FILTER (WHERE severity = 'Medium') AS medium,
+  count(*) AS total FROM queue
+"""
+
+OWNER_TEAM_BACKLOG_SQL = QUEUE_WITH_SEVERITY_CTE + r"""
+SELECT CASE WHEN owner_team IS NULL OR lower(trim(owner_team, ' ' || chr(9))) IN ('', 'unassigned', 'none', 'n/a', 'nan')
+            THEN 'unassigned' ELSE owner_team END AS owner_team, module,
+  count(*) AS items, count(*) FILTER (WHERE severity = 'High') AS high,
+  count(*) FILTER (WHERE severity = 'Medium') AS medium, count(*) FILTER (WHERE severity = 'Low') AS low,
+  CAST(sum(CAST(synthetic_impact AS DECIMAL(18, 2))) AS DOUBLE) AS impact
+FROM queue GROUP BY ALL
+"""

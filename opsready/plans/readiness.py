@@ -333,3 +333,17 @@ steps AS (
 )
 SELECT case_id, CAST(generate_subscripts(s, 1) AS INTEGER) AS step_no, unnest(s) AS step FROM steps
 """
+
+COERCE_FIELDS_SQL = CURRENT_RECORDS_CTE + r"""
+SELECT claim_id,
+  lower(trim(eligibility_status, ' ' || chr(9))) AS eligibility_status,
+  lower(trim(prior_auth_status, ' ' || chr(9))) AS prior_auth_status,
+  lower(trim(documentation_status, ' ' || chr(9))) AS documentation_status,
+  lower(trim(coding_status, ' ' || chr(9))) AS coding_status,
+  lower(trim(modifier_status, ' ' || chr(9))) AS modifier_status,
+  lower(trim(payer_rule_status, ' ' || chr(9))) AS payer_rule_status,
+  lower(trim(timely_filing_status, ' ' || chr(9))) AS timely_filing_status,
+  coalesce(review_required_count, 0) AS review_required_count, coalesce(failed_rule_count, 0) AS failed_rule_count,
+  coalesce(days_since_service, 0) AS days_since_service, coalesce(data_completeness_score, 1.0) AS data_completeness_score
+FROM current_claims
+"""

@@ -18,6 +18,9 @@ CASES = [
     (readiness.explain_claims, readiness.EXPLAIN_CLAIMS_SQL),
     (readiness.evaluate_onboarding, readiness.EVALUATE_ONBOARDING_SQL),
     (readiness.readiness_status_only, readiness.READINESS_STATUS_ONLY_SQL),
+    (readiness.coerce_fields, readiness.COERCE_FIELDS_SQL),
+    (queues.queue_severity_counts, queues.QUEUE_SEVERITY_COUNTS_SQL),
+    (queues.owner_team_backlog, queues.OWNER_TEAM_BACKLOG_SQL),
     (readiness.authorization_path_to_ready, readiness.AUTHORIZATION_PATH_TO_READY_SQL),
     (readiness.explain_authorization, readiness.EXPLAIN_AUTHORIZATION_SQL),
     (metrics.status_rates, metrics.STATUS_RATES_SQL),
