@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsready.operators import facts, marts
-from opsready.plans.readiness import CURRENT_RECORDS_CTE
+from opsready.plans.readiness import CURRENT_RECORDS_CTE, EVALUATE_ONBOARDING_SQL
 from opsready.sources.current import latest_versions
 from opsready.operators.onboarding import onboarding_evaluation
 from opsready.sources.ingest import fold_case, stage
@@ -340,3 +340,10 @@ SELECT workflow, clinic_id, stored_status, derived_status, count(*) AS records F
   WHERE claim_readiness_status <> derived_claim_readiness_status
 ) GROUP BY ALL
 """
+
+ONBOARDING_RULE_DIVERGENCE_SQL = r"""
+WITH app AS (""" + EVALUATE_ONBOARDING_SQL + r"""),
+wh AS (""" + ONBOARDING_READINESS_FACT_SQL + r""")
+SELECT app.provider_id, app.status AS app_status, wh.derived_readiness_status AS warehouse_status
+FROM app JOIN wh USING (provider_id) WHERE app.status <> wh.derived_readiness_status
+"""
