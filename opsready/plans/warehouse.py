@@ -347,3 +347,37 @@ wh AS (""" + ONBOARDING_READINESS_FACT_SQL + r""")
 SELECT app.provider_id, app.status AS app_status, wh.derived_readiness_status AS warehouse_status
 FROM app JOIN wh USING (provider_id) WHERE app.status <> wh.derived_readiness_status
 """
+
+CLAIMS_INGEST_SQL = r"""
+SELECT claim_id, accession_id_mock, lab_order_id_mock, clinic_id, clinic_region, payer_name_mock, plan_type,
+  lower(test_category) AS test_category, procedure_code_mock, diagnosis_code_mock, ordering_provider_specialty,
+  lower(eligibility_status) AS eligibility_status, lower(prior_auth_status) AS prior_auth_status,
+  lower(documentation_status) AS documentation_status, lower(coding_status) AS coding_status,
+  lower(modifier_status) AS modifier_status, lower(payer_rule_status) AS payer_rule_status,
+  lower(timely_filing_status) AS timely_filing_status, upper(claim_readiness_status) AS claim_readiness_status,
+  lower(denial_risk_category) AS denial_risk_category, missing_field_count, failed_rule_count, review_required_count,
+  days_since_service, aging_bucket, owner_team, estimated_revenue_at_risk_synthetic, data_completeness_score,
+  synthetic_only_flag, extracted_at
+FROM lab_claims WHERE claim_id IS NOT NULL
+"""
+
+AUTHORIZATION_INGEST_SQL = r"""
+SELECT case_id, clinic_id, lower(payer_type) AS payer_type, lower(diagnosis) AS diagnosis,
+  lower(medication) AS medication, lower(authorization_type) AS authorization_type,
+  upper(readiness_status) AS readiness_status, missing_field_count, failed_blocker_count, review_required_count,
+  lower(confidence_band) AS confidence_band, days_to_ready, data_completeness_score,
+  lower(top_missing_field) AS top_missing_field, owner_team, synthetic_only_flag, extracted_at
+FROM authorization_cases WHERE case_id IS NOT NULL
+"""
+
+ONBOARDING_INGEST_SQL = r"""
+SELECT provider_id, provider_name_mock, specialty, clinic_id, clinic_region, payer_name_mock, insurance_plan_type,
+  lower(credentialing_status) AS credentialing_status, lower(contract_status) AS contract_status,
+  lower(directory_status) AS directory_status, lower(enrollment_status) AS enrollment_status,
+  lower(documentation_status) AS documentation_status, lower(caqh_status) AS caqh_status,
+  lower(npi_status) AS npi_status, lower(license_status) AS license_status,
+  lower(effective_date_status) AS effective_date_status, lower(onboarding_stage) AS onboarding_stage,
+  lower(blocker_category) AS blocker_category, days_in_stage, lower(owner_team) AS owner_team,
+  upper(readiness_status) AS readiness_status, readiness_score, synthetic_only_flag, extracted_at
+FROM provider_onboarding WHERE provider_id IS NOT NULL
+"""

@@ -50,6 +50,9 @@ CASES = [
     (warehouse.healthops_client_reporting_mart, warehouse.HEALTHOPS_CLIENT_REPORTING_MART_SQL),
     (warehouse.status_drift_report, warehouse.STATUS_DRIFT_REPORT_SQL),
     (warehouse.onboarding_rule_divergence, warehouse.ONBOARDING_RULE_DIVERGENCE_SQL),
+    (warehouse.claims_ingest, warehouse.CLAIMS_INGEST_SQL),
+    (warehouse.authorization_ingest, warehouse.AUTHORIZATION_INGEST_SQL),
+    (warehouse.onboarding_ingest, warehouse.ONBOARDING_INGEST_SQL),
     (queues.rcm_work_queue, queues.RCM_WORK_QUEUE_SQL),
     (queues.onboarding_work_queue, queues.ONBOARDING_WORK_QUEUE_SQL),
     (queues.top_claim_blockers, queues.TOP_CLAIM_BLOCKERS_SQL),
