@@ -381,3 +381,15 @@ SELECT provider_id, provider_name_mock, specialty, clinic_id, clinic_region, pay
   upper(readiness_status) AS readiness_status, readiness_score, synthetic_only_flag, extracted_at
 FROM provider_onboarding WHERE provider_id IS NOT NULL
 """
+
+CLAIMS_CURRENT_MERGE_SQL = CLAIMS_INGEST_SQL + r"""
+QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY extracted_at DESC) = 1
+"""
+
+AUTHORIZATION_CURRENT_MERGE_SQL = AUTHORIZATION_INGEST_SQL + r"""
+QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY extracted_at DESC) = 1
+"""
+
+ONBOARDING_CURRENT_MERGE_SQL = ONBOARDING_INGEST_SQL + r"""
+QUALIFY row_number() OVER (PARTITION BY provider_id ORDER BY extracted_at DESC) = 1
+"""

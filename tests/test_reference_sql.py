@@ -53,6 +53,9 @@ CASES = [
     (warehouse.claims_ingest, warehouse.CLAIMS_INGEST_SQL),
     (warehouse.authorization_ingest, warehouse.AUTHORIZATION_INGEST_SQL),
     (warehouse.onboarding_ingest, warehouse.ONBOARDING_INGEST_SQL),
+    (warehouse.claims_current_merge, warehouse.CLAIMS_CURRENT_MERGE_SQL),
+    (warehouse.authorization_current_merge, warehouse.AUTHORIZATION_CURRENT_MERGE_SQL),
+    (warehouse.onboarding_current_merge, warehouse.ONBOARDING_CURRENT_MERGE_SQL),
     (queues.rcm_work_queue, queues.RCM_WORK_QUEUE_SQL),
     (queues.onboarding_work_queue, queues.ONBOARDING_WORK_QUEUE_SQL),
     (queues.top_claim_blockers, queues.TOP_CLAIM_BLOCKERS_SQL),
