@@ -347,3 +347,14 @@ SELECT claim_id,
   coalesce(days_since_service, 0) AS days_since_service, coalesce(data_completeness_score, 1.0) AS data_completeness_score
 FROM current_claims
 """
+
+RECORD_DRILLDOWN_SQL = r"""
+WITH ea AS (""" + EXPLAIN_AUTHORIZATION_SQL + r"""),
+ec AS (""" + EXPLAIN_CLAIMS_SQL + r"""),
+""" + CURRENT_RECORDS_CTE.replace("WITH current_claims", "current_claims", 1) + r"""
+SELECT 'prior_auth' AS workflow, c.case_id AS record_id, c.readiness_status AS stored_status,
+  ea.status AS evaluated_status, ea.explanation FROM current_cases c JOIN ea USING (case_id)
+UNION ALL
+SELECT 'claims', c.claim_id, c.claim_readiness_status, ec.status, ec.explanation
+FROM current_claims c JOIN ec USING (claim_id)
+"""

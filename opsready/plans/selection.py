@@ -81,3 +81,13 @@ SELECT 'prior_auth' AS workflow, case_id AS record_id FROM current_cases
 UNION ALL SELECT 'onboarding', provider_id FROM current_onboarding
 UNION ALL SELECT 'claims', claim_id FROM current_claims
 """
+
+FILTER_BY_VALUES_SQL = CURRENT_RECORDS_CTE + r"""
+SELECT claim_id, accession_id_mock, lab_order_id_mock, clinic_id, clinic_region, payer_name_mock, plan_type,
+  test_category, procedure_code_mock, diagnosis_code_mock, ordering_provider_specialty, eligibility_status,
+  prior_auth_status, documentation_status, coding_status, modifier_status, payer_rule_status, timely_filing_status,
+  claim_readiness_status, denial_risk_category, missing_field_count, failed_rule_count, review_required_count,
+  days_since_service, aging_bucket, owner_team, estimated_revenue_at_risk_synthetic, data_completeness_score,
+  synthetic_only_flag, extracted_at
+FROM current_claims
+"""

@@ -63,6 +63,8 @@ CASES = [
     (queues.status_transitions, queues.STATUS_TRANSITIONS_SQL),
     (selection.dimension_values, selection.DIMENSION_VALUES_SQL),
     (selection.filter_workflows, selection.FILTER_WORKFLOWS_SQL),
+    (selection.filter_claims_by_values, selection.FILTER_BY_VALUES_SQL),
+    (readiness.record_drilldown, readiness.RECORD_DRILLDOWN_SQL),
     (quality.dq_duplicate_ids, quality.DQ_DUPLICATE_IDS_SQL),
 ]
 
