@@ -32,8 +32,6 @@ LONG_COLUMN = 16
 COMMON_SHARE = 0.001
 # Most n-grams that are treated as common; which ones these are changes the work, never the result.
 MOST_COMMON = 1 << 19
-# Bits of a parity sketch.
-SKETCH_BITS = 2048
 
 
 def ngram_sets(texts: Texts, n: int) -> list[np.ndarray]:
@@ -85,6 +83,21 @@ def common_ngrams(docs: DataFrame, n: int) -> np.ndarray:
     return np.sort(np.array([r.h for r in top.select("h").toLocalIterator()], np.int64).view(np.uint64))
 
 
+def _sketch(ngrams: np.ndarray) -> bytes:
+    """Parity of the number of n-grams that fall on each bit; two to four bits for an n-gram."""
+    bits = max(64, 1 << (2 * len(ngrams) - 1).bit_length())
+    counts = np.bincount((ngrams >> np.uint64(20)).astype(np.int64) % bits, minlength=bits)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
+
+
+def _differing_bits(x: bytes, y: bytes) -> int:
+    """Bits in which two sketches differ, at the length of the shorter: never more than n-grams in only one of the sets."""
+    x, y = (np.frombuffer(s, np.uint64) for s in sorted((x, y), key=len))
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64))
+
+
 def _rows(n: int, percent: int, common: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Per document its set's size and digest and, given the common n-grams, its first entries and parity sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +114,7 @@ def _rows(n: int, percent: int, common: np.ndarray | None) -> Callable[[Iterator
                         at = np.minimum(np.searchsorted(common, s), len(common) - 1)
                         s = np.concatenate([s[common[at] != s], s[common[at] == s]])
                     prefixes.append(s[:keep])
-                    sketches.append(np.packbits((np.bincount((s >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1).astype(bool)).tobytes())
+                    sketches.append(_sketch(s))
                 columns |= {"prefix": _lists(prefixes, pa.int64()), "sketch": pa.array(sketches, pa.binary())}
             yield pa.RecordBatch.from_pydict(columns)
     return run
@@ -111,11 +124,9 @@ def _sketched(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     """Drops pairs whose sketches differ in more bits than their sets may differ in n-grams."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("sx", "sy"))
-                total = batch.column("nx").to_numpy() + batch.column("ny").to_numpy()
-                near = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64) * (100 + percent) <= (100 - percent) * total
-                yield batch.filter(pa.array(near)).select(["x", "y"])
+            differ = np.array([_differing_bits(x.as_py(), y.as_py()) for x, y in zip(batch.column("sx"), batch.column("sy"), strict=True)], np.int64)
+            total = batch.column("nx").to_numpy() + batch.column("ny").to_numpy()
+            yield batch.filter(pa.array(differ * (100 + percent) <= (100 - percent) * total)).select(["x", "y"])
     return run
 
 
