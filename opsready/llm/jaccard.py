@@ -7,9 +7,10 @@ few follows from their sizes.  The product is therefore taken over those entries
 alone.  Pairs whose sizes, or whose parity sketches, already rule the similarity
 out are discarded; the exact overlap is counted for the rest.
 
-Very common n-grams come last in the order.  A column that is long all the same
-(near copies by the thousand) first links neighbours by size; only rows that are
-still apart after that are compared with one another, so no group is expanded
+Very common n-grams come last in the order.  Columns with the same smallest row
+make one block, so rows that share many columns meet once or twice.  A block hands on only
+as many pairs as connect its rows; after their exact comparison, rows that are
+still apart are compared with one another.  No group of near copies is expanded
 into all of its pairs.
 """
 
@@ -19,15 +20,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsready.llm.components import connected_components
 from opsready.llm.scratch import Scratch
 from opsready.llm.textarrays import Texts, mixed, run_hashes, slices
 
-# A column with more entries than this links neighbours first.
-LONG_COLUMN = 16
+# Rows that one task compares at once; a larger block is cut, and each part meets every other.
+BLOCK_ROWS = 2048
 # n-grams in at least this share of documents come last in the order.
 COMMON_SHARE = 0.001
 # Most n-grams that are treated as common; which ones these are changes the work, never the result.
@@ -90,12 +91,62 @@ def _sketch(ngrams: np.ndarray) -> bytes:
     return np.packbits((counts & 1).astype(bool)).tobytes()
 
 
-def _differing_bits(x: bytes, y: bytes) -> int:
-    """Bits in which two sketches differ, at the length of the shorter: never more than n-grams in only one of the sets."""
-    x, y = (np.frombuffer(s, np.uint64) for s in sorted((x, y), key=len))
-    while len(y) > len(x):
-        y = y[:len(y) // 2] ^ y[len(y) // 2:]
-    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64))
+def _near(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Which rows of a block may reach the similarity, as a symmetric matrix.
+
+    Two sets differ in at least as many n-grams as their sketches in bits, at the length of the shorter."""
+    near = np.zeros((len(sizes), len(sizes)), bool)
+    lengths = np.array([len(s) for s in sketches])
+    for length in np.unique(lengths):
+        own = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        folded = np.zeros((len(own), length // 8), np.uint64)
+        for k, i in enumerate(own):
+            bits = np.frombuffer(sketches[i], np.uint64)
+            folded[k] = bits if lengths[i] == length else bits[:length // 8] ^ bits[length // 8:]
+        for k in np.flatnonzero(lengths[own] == length):
+            i, total = own[k], sizes[own] + sizes[own[k]]
+            differ = np.bitwise_count(folded ^ folded[k]).sum(axis=1, dtype=np.int64)
+            fits = 100 * np.minimum(sizes[own], sizes[i]) >= percent * np.maximum(sizes[own], sizes[i])
+            close = own[fits & (differ * (100 + percent) <= (100 - percent) * total)]
+            near[i, close] = near[close, i] = True
+    np.fill_diagonal(near, False)
+    return near
+
+
+def _connecting(near: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Edges of trees that connect all rows which ``near`` connects."""
+    waiting = near.any(axis=1)
+    while waiting.any():
+        queue = [int(np.argmax(waiting))]
+        waiting[queue[0]] = False
+        while queue and waiting.any():
+            found = np.flatnonzero(near[queue[0]] & waiting)
+            waiting[found] = False
+            yield queue.pop(0), found
+            queue.extend(found.tolist())
+
+
+def _compared(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of each block to compare in full: trees at first, all between different groups later."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, x, y = batch.column("rows"), [], []
+            flat, offsets = lists.flatten(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            ids, sizes, groups, sketches = (flat.field(c) for c in ("id", "n", "g", "sketch"))
+            ids, sizes, groups = (c.to_numpy(zero_copy_only=False) for c in (ids, sizes, groups))
+            for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+                near = _near(sizes[a:b], sketches[a:b].to_pylist(), percent)
+                g = groups[a:b]
+                if np.isnan(g.astype(float)).all():
+                    edges = [(i, to) for i, to in _connecting(near)]
+                else:
+                    edges = [(i, np.flatnonzero(near[i, :i] & (g[:i] != g[i]))) for i in range(b - a)]
+                for i, to in edges:
+                    x.append(np.minimum(ids[a + i], ids[a + to]))
+                    y.append(np.maximum(ids[a + i], ids[a + to]))
+            if x:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(v).astype(np.int64)) for v in (x, y)], ["x", "y"])
+    return run
 
 
 def _rows(n: int, percent: int, common: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -120,16 +171,6 @@ def _rows(n: int, percent: int, common: np.ndarray | None) -> Callable[[Iterator
     return run
 
 
-def _sketched(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Drops pairs whose sketches differ in more bits than their sets may differ in n-grams."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            differ = np.array([_differing_bits(x.as_py(), y.as_py()) for x, y in zip(batch.column("sx"), batch.column("sy"), strict=True)], np.int64)
-            total = batch.column("nx").to_numpy() + batch.column("ny").to_numpy()
-            yield batch.filter(pa.array(differ * (100 + percent) <= (100 - percent) * total)).select(["x", "y"])
-    return run
-
-
 def _full_sets(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
@@ -143,8 +184,8 @@ def jaccard_classes(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     Texts are folded to lower case in A-Z and split at ASCII white space.  Two
     documents link when 100 * overlap >= percent * union of their n-gram sets.
     Returns for each row of ``docs``: id, n_ngrams (size of the set), component
-    (smallest id reachable by links, itself included) and n_links (links of its n-gram set
-    to different sets that were counted on the way; at least one where any exists).
+    (smallest id reachable by links, itself included) and n_links (verified links of its n-gram set
+    to different sets; at least one where any exists, not all within a large group).
     A null or blank text has an empty set and links with nothing.  Rows with a
     null id keep a null component and link nothing.  Rows that repeat an id are
     kept, each with the component of its own text.  An empty table gives an empty one."""
@@ -154,14 +195,15 @@ def jaccard_classes(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     sets = known.select("id", "text").mapInArrow(_rows(n, percent, common), "id long, n long, digest binary, prefix array<long>, sketch binary").where("n > 0")
     # One row for each distinct set: copies need no comparison.
     rows = scratch.save(sets.groupBy("digest").agg(F.min_by(F.struct("n", "prefix", "sketch"), "id").alias("s"), F.min("id").alias("id")).select("id", "s.*"))
-    entries = rows.select("id", "n", F.explode("prefix").alias("h"))
-    shared = entries.withColumn("c", F.count("*").over(Window.partitionBy("h"))).where("c > 1")
-    shared = scratch.save(shared)
-    links = _links(docs, rows, _first_pairs(shared, percent), n, percent, scratch)
+    entries = rows.select("id", F.explode("prefix").alias("h"))
+    column = Window.partitionBy("h")
+    shared = entries.select("id", F.min("id").over(column).alias("block"), F.count("*").over(column).alias("c")).where("c > 1")
+    shared = scratch.save(shared.select("block", "id").distinct())
+    links = _links(docs, _pairs(shared, rows, None, percent), n, scratch, percent)
     groups = scratch.save(connected_components(links, scratch))
-    apart = _pairs_apart(shared, groups, percent)
+    apart = scratch.save(_pairs(shared, rows, groups, percent))
     if apart.limit(1).count():
-        links = scratch.save(links.unionByName(_links(docs, rows, apart, n, percent, scratch)).distinct())
+        links = scratch.save(links.unionByName(_links(docs, apart, n, scratch, percent)).distinct())
         groups = scratch.save(connected_components(links, scratch))
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     members = docs.select("id", "text").mapInArrow(_rows(n, percent, None), "id long, n long, digest binary")
@@ -172,35 +214,31 @@ def jaccard_classes(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
-def _size_fits(percent: int, x: str, y: str) -> F.Column:
-    return 100 * F.least(x, y) >= percent * F.greatest(x, y)
-
+def _pairs(shared: DataFrame, rows: DataFrame, groups: DataFrame | None, percent: int) -> DataFrame:
+    """Pairs (x, y) of the rows of each block that may reach the similarity.
 
-def _first_pairs(shared: DataFrame, percent: int) -> DataFrame:
-    """All pairs of short columns; in long ones each entry with the one before it, by size, and with the first."""
-    left, right = (shared.where(F.col("c") <= LONG_COLUMN).select("h", F.col("id").alias(i), F.col("n").alias(f"n{i}")) for i in "xy")
-    short = left.join(right, "h").where((F.col("x") < F.col("y")) & _size_fits(percent, "nx", "ny")).select("x", "y")
-    by_size = Window.partitionBy("h").orderBy("n", "id")
-    long = shared.where(F.col("c") > LONG_COLUMN).withColumn("before", F.lag(F.struct("id", "n")).over(by_size)).withColumn("first", F.first(F.struct("id", "n")).over(by_size))
-    long = long.select("id", "n", F.explode(F.array("before", "first")).alias("o"))
-    long = long.where((F.col("o.id") != F.col("id")) & _size_fits(percent, "n", "o.n"))
-    return short.unionByName(long.select(F.least("id", "o.id").alias("x"), F.greatest("id", "o.id").alias("y"))).distinct()
+    Without ``groups`` only as many as connect them; with it those between different groups."""
+    parts = shared.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
+    own = F.pmod(F.xxhash64("id"), F.col("parts"))
+    cut = shared.join(parts, "block").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    cut = cut.select("id", "block", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"))
+    known = rows.select("id", "n", "sketch")
+    if groups is None:
+        known = known.withColumn("g", F.lit(None).cast("long"))
+    else:
+        known = known.join(groups, "id", "left").select("id", "n", "sketch", F.coalesce("component", "id").alias("g"))
+    blocks = cut.join(known, "id").groupBy("block", "p", "q").agg(F.collect_list(F.struct("id", "n", "g", "sketch")).alias("rows"), _varied("g").alias("varied"))
+    return blocks.where("varied").select("rows").mapInArrow(_compared(percent), "x long, y long").distinct()
 
 
-def _pairs_apart(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of long columns whose rows no link has joined yet."""
-    long = shared.where(F.col("c") > LONG_COLUMN).join(groups, "id", "left").withColumn("g", F.coalesce("component", "id"))
-    mixed_columns = long.groupBy("h").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high").select("h")
-    long = long.join(mixed_columns, "h", "left_semi")
-    left, right = (long.select("h", F.col("id").alias(i), F.col("n").alias(f"n{i}"), F.col("g").alias(f"g{i}")) for i in "xy")
-    return left.join(right, "h").where((F.col("x") < F.col("y")) & (F.col("gx") != F.col("gy")) & _size_fits(percent, "nx", "ny")).select("x", "y").distinct()
+def _varied(group: str) -> Column:
+    """Whether rows are of different groups, or of none yet."""
+    return F.coalesce(F.min(group) < F.max(group), F.lit(True))
 
 
-def _links(docs: DataFrame, rows: DataFrame, pairs: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs (a, b) that reach the similarity: sketches first, then the exact overlap."""
-    sketches = rows.select("id", "n", "sketch")
-    x, y = (sketches.select(F.col("id").alias(i), F.col("n").alias(f"n{i}"), F.col("sketch").alias(f"s{i}")) for i in "xy")
-    near = scratch.save(pairs.join(x, "x").join(y, "y").mapInArrow(_sketched(percent), "x long, y long"))
+def _links(docs: DataFrame, pairs: DataFrame, n: int, scratch: Scratch, percent: int) -> DataFrame:
+    """The pairs, as (a, b), whose exact overlap reaches the similarity."""
+    near = scratch.save(pairs)
     needed = near.select(F.explode(F.array("x", "y")).alias("id")).distinct()
     texts = docs.join(needed, "id").select("id", "text").mapInArrow(_full_sets(n), "id long, ngrams array<long>")
     texts = scratch.save(texts)

@@ -51,6 +51,10 @@ def _power(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
+_PLAIN = _FOLD.copy()
+_PLAIN[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = 0x20
+
+
 class Texts:
     """The texts of one slice: text i is ``data[offsets[i]:offsets[i + 1]]``."""
 
@@ -61,8 +65,16 @@ class Texts:
         """The same texts with A-Z in lower case."""
         return Texts(_FOLD[self.data], self.offsets)
 
+    def plain(self) -> Texts:
+        """The same texts in lower case, with a space for each ASCII punctuation mark."""
+        return Texts(_PLAIN[self.data], self.offsets)
+
+    def white(self) -> np.ndarray:
+        """Which bytes are ASCII white space."""
+        return _WHITE[self.data]
+
     def words(self) -> Words:
-        inside = ~_WHITE[self.data]
+        inside = ~self.white()
         joined = np.zeros(len(inside) + 1, bool)  # a word runs across the border before byte i
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[self.offsets] = False

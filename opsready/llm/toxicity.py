@@ -31,7 +31,9 @@ MOST_LABELLED = 12_000
 SHARD_TEXTS = 1500
 # A feature must occur in so many texts of a shard to get a weight there.
 LEAST_TEXTS = 4
-ROUNDS = 8
+# Rounds of averaging, and passes over a shard in each.
+ROUNDS = 2
+EPOCHS = 4
 # Stands for the bias among the features' hashes.
 BIAS = -1
 
@@ -96,28 +98,26 @@ def fit(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> Model:
     sample = docs.select("key", "text").join(F.broadcast(chosen), "key")
     sample = sample.select(F.pmod(order, F.lit(shards)).cast("int").alias("shard"), order.alias("at"), "text", F.col("label").cast("int").alias("label"))
 
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches):
-            hashes, owners = features(texts)
-            order = np.argsort(owners, kind="stable")
-            split = np.searchsorted(owners[order], np.arange(batch.num_rows + 1))
-            own = [np.unique(hashes[order[a:b]]) for a, b in zip(split[:-1], split[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("shard"), batch.column("at"), batch.column("label"), pa.array(own, pa.list_(pa.int64()))], ["shard", "at", "label", "features"])
-
-    sample = sample.mapInArrow(vectors, "shard int, at long, label int, features array<long>").persist()
+    sample = sample.persist()
     state = pd.DataFrame({"feature": np.zeros(0, np.int64), "z": np.zeros(0), "n": np.zeros(0)})
     for _ in range(ROUNDS):
         sent = sample.sparkSession.sparkContext.broadcast(state)
 
         def train(rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values("at")
-            found, texts = np.unique(np.concatenate(rows.features.tolist()), return_counts=True)
+            rows = rows.sort_values("at", ignore_index=True)
+            vectors = []
+            for batch, texts in slices([pa.RecordBatch.from_pandas(rows[["text"]])]):
+                hashes, owners = features(texts)
+                vectors += [np.unique(hashes[owners == i]) for i in range(batch.num_rows)]
+            found, texts = np.unique(np.concatenate(vectors), return_counts=True)
             found = np.append(BIAS, found[texts >= LEAST_TEXTS])
             known = sent.value.set_index("feature").reindex(found).fillna(0.0)
             z, n = known["z"].to_numpy().copy(), known["n"].to_numpy().copy()
-            for own, label in zip(rows.features, rows.label, strict=True):
+            known_features = []
+            for own in vectors:
                 at = np.minimum(np.searchsorted(found, own), len(found) - 1)
-                at = np.append(0, at[found[at] == own])
+                known_features.append(np.append(0, at[found[at] == own]))
+            for at, label in list(zip(known_features, rows["label"], strict=True)) * EPOCHS:
                 w = ftrl.weights(z[at], n[at])
                 g = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
                 z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / ftrl.alpha * w
