@@ -83,14 +83,19 @@ class Texts:
         return Words(self, starts, ends, np.searchsorted(starts, self.offsets))
 
     def prefix_hashes(self) -> np.ndarray:
-        """Running polynomial hash, from which ``span_hashes`` takes that of any span."""
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE[self.data] * _power(_BASE, len(self.data)), out=total[1:])
-        return total
+        return prefix_hashes(self.data)
+
+
+def prefix_hashes(symbols: np.ndarray) -> np.ndarray:
+    """Running polynomial hash of bytes or of word hashes, from which ``span_hashes`` takes that of any span."""
+    values = _BYTE[symbols] if symbols.dtype == np.uint8 else symbols
+    total = np.zeros(len(symbols) + 1, np.uint64)
+    np.cumsum(values * _power(_BASE, len(symbols)), out=total[1:])
+    return total
 
 
 def span_hashes(prefix: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
-    """Hash of the bytes from each start to its end."""
+    """Hash of the symbols from each start to its end."""
     inverse = _power(pow(_BASE, -1, 1 << 64), len(prefix))
     return mixed((prefix[ends] - prefix[starts]) * inverse[starts])
 
