@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,12 @@ class Encoder:
         return ids, per_text
 
 
+@lru_cache(maxsize=2)
+def encoder_for(path: str) -> Encoder:
+    """One encoder for all tasks of a worker, so that pieces are remembered from task to task."""
+    return Encoder(path)
+
+
 def _pieces(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Where pieces start, and the first piece of each text."""
     data, white = texts.data, texts.white()
@@ -164,7 +171,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
     ``end_id`` follows every document.  A null text counts as empty; rows with a null doc_id are left out;
     rows that repeat a doc_id follow one another.  The whole table is replaced."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, segment, held, size = Encoder(tokenizer), TaskContext.get().partitionId(), 0, [], 0
+        encoder, part, segment, held, size = encoder_for(tokenizer), TaskContext.get().partitionId(), 0, [], 0
 
         def file() -> pa.RecordBatch:
             ids, doc_ids, lengths = (np.concatenate(x) for x in zip(*held, strict=True))
