@@ -79,7 +79,7 @@ def search(unit: np.ndarray, layers: list[tuple[np.ndarray, np.ndarray]], query:
             score, node = heapq.heappop(open_nodes)
             if len(best) >= width and -score < best[0][0]:
                 break
-            new = [i for i in links[np.searchsorted(nodes, node)].tolist() if i >= 0 and i not in seen]
+            new = [i for i in set(links[np.searchsorted(nodes, node)].tolist()) if i >= 0 and i not in seen]
             seen.update(new)
             for s, i in zip((unit[new] @ query).tolist(), new, strict=True):
                 if len(best) < width or s > best[0][0]:
