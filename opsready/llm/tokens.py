@@ -158,7 +158,7 @@ def unpack(file: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         state = freq[coded] * (state >> np.uint64(SCALE_BITS)) + low - start[coded]
         short = state < LOW
         place = at[:, None] + np.cumsum(short, axis=1) - short
-        state = np.where(short, state << np.uint64(32) | words[np.where(short, place, -1)], state)
+        state = np.where(short, state << np.uint64(32) | words[np.minimum(place, len(words) - 1)], state)  # a damaged file may ask for more
         at = at + short.sum(axis=1)
     if any(zlib.crc32(block) != s for block, s in zip(ids.reshape(blocks, BLOCK), sums.tolist(), strict=True)):
         raise ValueError("checksum of a block does not match")
