@@ -5,7 +5,6 @@ suite fold into one aggregation; the duplicate checks aggregate per id with
 partial aggregation before the shuffle; schema checks read only the schema.
 """
 
-import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +13,12 @@ from pyspark.sql.types import MapType
 from opsready import BLOCKED, STATES
 from opsready.functions import is_unassigned
 
-# Column-name patterns that suggest personal identifiers (case-insensitive):
-# the whole words dob and mrn, and these substrings.
-PHI_WORD_PATTERNS = ("dob", "mrn")
-PHI_SUBSTRINGS = ("ssn", "social_security", "date_of_birth", "birth_date", "medical_record_number",
-                  "patient_name", "first_name", "last_name", "phone", "email", "street", "address",
-                  "zip_code", "member_id", "subscriber_id")
+# Words of column names that point at one person: how to reach them, when they
+# were born, numbers issued to them; and words that do so only next to each other.
+PERSONAL_WORDS = {"address", "birth", "birthday", "birthdate", "dob", "email", "fax", "mobile", "mrn", "passport", "phone",
+                  "postcode", "ssn", "street", "telephone", "zip"}
+PERSONAL_PAIRS = {(who, "name") for who in ("patient", "first", "last", "middle", "full")} | {
+    (who, "id") for who in ("member", "subscriber", "patient")} | {("social", "security"), ("medical", "record")}
 PHI_EXEMPT_SUFFIX = "_mock"
 
 SUITES = {
@@ -52,14 +51,13 @@ SUITES = {
 }
 
 
-def phi_like_columns(columns, words=PHI_WORD_PATTERNS, substrings=PHI_SUBSTRINGS, exempt=PHI_EXEMPT_SUFFIX):
+def phi_like_columns(columns, exempt=PHI_EXEMPT_SUFFIX):
     """Column names that look like personal identifiers (schema only)."""
-    word_re = re.compile(r"\b(" + "|".join(map(re.escape, words)) + r")\b", re.IGNORECASE)
     out = []
     for name in columns:
-        if name.lower().endswith(exempt):
-            continue
-        if word_re.search(name) or any(s in name.lower() for s in substrings):
+        words = name.lower().split("_")
+        if not name.lower().endswith(exempt) and (PERSONAL_WORDS.intersection(words)
+                                                  or PERSONAL_PAIRS.intersection(zip(words, words[1:]))):
             out.append(name)
     return out
 

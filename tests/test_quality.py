@@ -53,7 +53,7 @@ def test_nan_score_and_empty_table(spark):
 
 def test_identifier_like_columns():
     assert dq.phi_like_columns(["patient_dob", "dob", "MRN", "member_id_mock", "home_address", "zip_code"]) == [
-        "dob", "MRN", "home_address", "zip_code"]
+        "patient_dob", "dob", "MRN", "home_address", "zip_code"]
 
 
 def test_duplicate_profile(spark):
