@@ -52,13 +52,19 @@ class Model:
     n_tokens: int
     n_distinct: int
 
-    def class_logs(self, features: np.ndarray) -> np.ndarray:
-        """Natural log of each class's probability after the given pairs of features."""
-        scores = self.prior + self.weights[0][features[0]]
-        scores += self.weights[1][features[1]]
-        scores -= scores.max(axis=1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return scores
+    def factors(self) -> tuple[np.ndarray, np.ndarray]:
+        """Factors of each first and each second feature; after a pair, classes are as likely as the products of its factors."""
+        return np.exp(self.prior + self.weights[0]), np.exp(self.weights[1])
+
+    def log_sums(self) -> np.ndarray:
+        """For each pair of features, the log of the sum that its products are divided by."""
+        first, second = self.factors()
+        return np.log(first @ second.T)
+
+    def class_logs(self, features: np.ndarray, classes: np.ndarray | int, log_sums: np.ndarray) -> np.ndarray:
+        """Natural log of the probability of each class after its pair of features."""
+        first, second = features
+        return self.prior[classes] + self.weights[0][first, classes] + self.weights[1][second, classes] - log_sums[first, second]
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each token among the held words, and whether it is there."""
@@ -135,20 +141,20 @@ def _step(spark: SparkSession, texts: DataFrame, model: Model) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
-        seen, expected = np.zeros((2, BUCKETS * CLASSES), np.float32), np.zeros((2, BUCKETS, CLASSES), np.float32)
+        seen, pairs = np.zeros((2, BUCKETS * CLASSES), np.float32), np.zeros(BUCKETS * BUCKETS, np.int32)
         for _, texts in slices(batches):
             words, endings, features, _ = tokens(texts)
             at, held = model.look_up(words)
             classes = np.where(held, model.classes[at], SINGLE + endings)
             for i in range(2):
                 seen[i] += np.bincount(features[i] * CLASSES + classes, minlength=BUCKETS * CLASSES)
-            for a in range(0, len(words), 1 << 15):
-                own = features[:, a:a + (1 << 15)]
-                share = np.exp(model.class_logs(own))
-                for i in range(2):
-                    order = np.argsort(own[i], kind="stable")
-                    starts = np.flatnonzero(np.append(True, np.diff(own[i][order]) != 0))
-                    expected[i][own[i][order][starts]] += np.add.reduceat(share[order], starts, axis=0)
+            found, counts = np.unique(features[0] * BUCKETS + features[1], return_counts=True)
+            pairs[found] += counts.astype(np.int32)
+        # Expected classes depend on the pair of features alone, so they follow from the counts of pairs.
+        first, second = model.factors()
+        share = first @ second.T
+        np.divide(pairs.reshape(share.shape), share, out=share, casting="unsafe")
+        expected = np.stack([first * (share @ second), second * (share.T @ first)])
         made = np.stack([seen.reshape(expected.shape), expected], axis=2).reshape(2 * BUCKETS, -1)
         used = np.flatnonzero(made.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([made[i].tobytes() for i in used], pa.binary())], ["row", "sums"])
@@ -177,23 +183,20 @@ def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
+        log_sums = model.log_sums()
         for batch, texts in slices(batches):
             words, endings, features, first = tokens(texts)
             at, held = model.look_up(words)
             classes = np.where(held, model.classes[at], SINGLE + endings)
-            of_class, of_new = np.empty(len(words)), np.empty(len(words))
-            for a in range(0, len(words), 1 << 15):
-                logs = model.class_logs(features[:, a:a + (1 << 15)])
-                of_class[a:a + len(logs)] = logs[np.arange(len(logs)), classes[a:a + len(logs)]]
-                of_new[a:a + len(logs)] = logs[:, -1]
-            of_class, of_new = of_class / np.log(10), of_new / np.log(10)
+            of_class = model.class_logs(features, classes, log_sums) / np.log(10)
             counts = np.where(held, model.counts[at], 1)
             base = np.where(held, np.log10(counts + 1) - log_total, 0)
             by_model = np.where(held, of_class + np.log10(counts / np.maximum(model.totals[classes], 1)), 0)
             sums = [np.add.reduceat(x, first[:-1]) for x in (held.astype(np.int64), base, by_model)]
             rare = np.flatnonzero(~held)
+            of_new = model.class_logs(features[:, rare], CLASSES - 1, log_sums) / np.log(10)
             within = np.searchsorted(rare, first)
-            entries = pa.StructArray.from_arrays([pa.array(words[rare].view(np.int64)), pa.array(of_class[rare] - np.log10(np.maximum(model.totals[classes[rare]], 1))), pa.array(of_new[rare])], ["h", "known", "new"])
+            entries = pa.StructArray.from_arrays([pa.array(words[rare].view(np.int64)), pa.array(of_class[rare] - np.log10(np.maximum(model.totals[classes[rare]], 1))), pa.array(of_new)], ["h", "known", "new"])
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(first)), *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(within.astype(np.int32)), entries)], ["id", "n_tokens", "n_known", "base", "score", "rare"])
 
     rows = docs.select("id", "text").mapInArrow(run, "id long, n_tokens long, n_known long, base double, score double, rare array<struct<h: long, known: double, new: double>>")
