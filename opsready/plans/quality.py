@@ -6,18 +6,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsready.functions import is_unassigned, mean
+from opsready.functions import is_unassigned
 from opsready.operators import quality as dq
 from opsready.plans.metrics import status_rates
 from opsready.plans.readiness import current_cases, current_claims, current_onboarding
 from opsready.sources.storage import write_table
-from opsready.sources.tables import read_table
+from opsready.sources.tables import read_table, table_path
 
 
 def quality_suite(spark: SparkSession, base_dir: str, table: str, name: str) -> DataFrame:
     """Run a table's checks on the raw extract, write them, then append the
-    verdict from the written rows (so the checks run once)."""
-    checks = write_table(dq.run_suite(read_table(spark, base_dir, table), table), spark,
+    verdict from the written rows (so the checks run once).  The extract is read
+    with the columns it has, so that absent and undeclared ones are noticed."""
+    extract = spark.read.parquet(table_path(base_dir, table))
+    checks = write_table(dq.run_suite(extract, table), spark,
                          os.path.join("quality_checks_detail", name), base_dir)
     return write_table(dq.with_verdict(checks), spark, name, base_dir).orderBy("position")
 
@@ -49,7 +51,9 @@ def _gt(a: Column, b: Column) -> Column:
 
 
 def _state_mean(col: str, state: str, status: str) -> Column:
-    return mean(F.when(F.col(status) == state, F.col(col)))
+    """Mean over the rows in ``state``, skipping NaN; NULL when there is no value."""
+    value = F.col(col).cast("double")
+    return F.avg(F.when((F.col(status) == state) & ~F.isnan(value), value))
 
 
 def _assertions(df: DataFrame, pairs) -> DataFrame:

@@ -43,9 +43,10 @@ def unified_work_queue(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The global sort samples its input to pick range boundaries; the unsorted
     queue is checkpointed first so that sampling reads the materialised queue
-    instead of re-running version selection and rule evaluation."""
+    instead of re-running version selection and rule evaluation.  Files are not read
+    back in written order, so the returned rows are sorted too."""
     unsorted = checkpointed(queue_frame(spark, base_dir, ordered=False))
-    return write_table(q.priority_order(unsorted), spark, "unified_work_queue", base_dir)
+    return q.priority_order(write_table(q.priority_order(unsorted), spark, "unified_work_queue", base_dir))
 
 
 def top_actions(spark: SparkSession, base_dir: str, limit: int = 6) -> DataFrame:

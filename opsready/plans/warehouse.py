@@ -126,13 +126,16 @@ def claim_readiness_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rcm_client_reporting_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     mart = marts.rcm_client_reporting_mart(claim_fact_frame(spark, base_dir))
-    return write_table(mart, spark, "rcm_client_reporting_mart", base_dir)
+    return write_table(mart, spark, "rcm_client_reporting_mart", base_dir).orderBy(
+        F.col("revenue_at_risk_synthetic").desc_nulls_last(), F.col("payer_name_mock").asc_nulls_first(),
+        F.col("clinic_id").asc_nulls_first())
 
 
 def healthops_client_reporting_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     mart = marts.healthops_client_reporting_mart(onboarding_fact_frame(spark, base_dir),
                                                  authorization_fact_frame(spark, base_dir))
-    return write_table(mart, spark, "healthops_client_reporting_mart", base_dir)
+    return write_table(mart, spark, "healthops_client_reporting_mart", base_dir).orderBy(
+        F.col("clinic_id").asc_nulls_first(), F.col("payer_name_mock").asc_nulls_first())
 
 
 def status_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:

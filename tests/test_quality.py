@@ -75,3 +75,10 @@ def test_status_mix_bands_shape(spark, data_dir):
     df = quality.dq_status_mix_bands(spark, os.path.join(data_dir, "sf0.01"))
     assert df.count() == 45
     assert all(r.within == (r.low <= r.rate <= r.high) for r in df.collect())
+
+
+def test_suite_notices_absent_and_personal_columns(spark, tmp_path):
+    extract = cases(spark, [GOOD]).drop("payer_type").withColumnRenamed("medication", "patient_name")
+    extract.write.parquet(str(tmp_path / "authorization_cases.parquet"))
+    got = {r.check: r.passed for r in quality.authorization_quality_suite(spark, str(tmp_path)).collect()}
+    assert not got["required_fields_present"] and not got["no_phi_like_columns"] and got["valid_readiness_status"]
