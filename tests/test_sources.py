@@ -1,5 +1,6 @@
 """Staging, current-version merges and CSV export over the odd rows."""
 
+import datetime
 import os
 import tempfile
 
@@ -7,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsready.plans import export, readiness, warehouse
+from opsready.sources import merge
 from opsready.sources.current import latest_versions
 from opsready.sources.export import read_exported_csv
 from opsready.sources.ingest import stage
-from opsready.sources.merge import merge_current
+from opsready.sources.merge import current_rows, merge_current
 from opsready.sources.tables import read_table
 from tests.helpers import assert_same, spark_rows
 
@@ -61,6 +63,40 @@ def test_merge_is_idempotent_and_never_rolls_back(spark, odd):
                 spark_rows(whole.select("claim_id", "extracted_at")))
 
 
+CLAIM_VERSIONS = "claim_id string, extracted_at timestamp, v string"
+
+
+def _versions(spark, *rows):
+    return spark.createDataFrame([(i, datetime.datetime(2026, 1, day), v) for i, day, v in rows], CLAIM_VERSIONS)
+
+
+def test_stopped_merge_keeps_stored_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "current_claims")
+    merge_current(spark, _versions(spark, ("A", 1, "a"), ("B", 5, "b")), "lab_claims", path)
+    batch = _versions(spark, ("B", 2, "late"), ("C", 3, "c"))
+    failing = batch.withColumn("v", F.when(F.col("claim_id") == "C", F.raise_error(F.lit("stopped"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="stopped"):
+        merge_current(spark, failing, "lab_claims", path).collect()
+    # What a job leaves that dies while its files are moved into place.
+    (_versions(spark, ("Z", 9, "half")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .parquet(f"{path}/000000007-full"))
+    assert {r.claim_id for r in current_rows(spark, path, "claim_id", "extracted_at").collect()} == {"A", "B"}
+    merged = merge_current(spark, batch, "lab_claims", path)
+    assert {r.claim_id: r.v for r in merged.collect()} == {"A": "a", "B": "b", "C": "c"}
+
+
+def test_changes_add_up_to_the_newest_versions(spark, monkeypatch):
+    monkeypatch.setattr(merge, "MOST_CHANGES", 2)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "live")
+    assert current_rows(spark, path, "claim_id", "extracted_at") is None
+    batches = [(), (("A", 1, "a"), ("B", 5, "b")), (("A", 3, "newer"),), (("A", 2, "late"), ("C", 1, "c")), (("C", 1, "c"),)]
+    for rows in batches:
+        merge.add_changes(_versions(spark, *rows), "claim_id", "extracted_at", path)
+    assert any(name.endswith("-full") for name in os.listdir(path))
+    got = [(r.claim_id, r.v) for r in current_rows(spark, path, "claim_id", "extracted_at").collect()]
+    assert sorted(got) == [("A", "newer"), ("B", "b"), ("C", "c")]
+
+
 def test_csv_export_round_trip(spark, odd):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     report = {r.table_name: r for r in export.dataset_export(spark, odd, out_dir=out).collect()}
