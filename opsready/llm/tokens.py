@@ -101,7 +101,10 @@ def _pieces(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     # White space outside ASCII belongs to the same run: no piece starts after it.
     one, two, three = (data[np.maximum(starts - i, 0)] for i in (1, 2, 3))
     other = (one >= 0x1C) & (one <= 0x1F) | (two == 0xC2) & ((one == 0x85) | (one == 0xA0)) | (three == 0xE1) & (two == 0x9A) | (three == 0xE2) & ((two == 0x80) | (two == 0x81)) | (three == 0xE3) & (two == 0x80)
-    starts = np.union1d(starts[~other], texts.offsets[:-1][np.diff(texts.offsets) > 0])
+    begins = np.zeros(len(data), bool)
+    begins[starts[~other]] = True
+    begins[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
+    starts = np.flatnonzero(begins)
     return starts, np.searchsorted(starts, texts.offsets)
 
 
