@@ -176,5 +176,19 @@ def test_licence_notices_and_other_sentences(spark):
     assert found == {(1, "mit"), (2, licences.UNKNOWN)}
 
 
+def test_licences_wrapped_over_lines_and_side_by_side(spark):
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version %d of the License, or
+# (at your option) any later version."""
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"
+    texts = {
+        "gpl-3.0": gpl % 3, "bsd-3-clause": bsd, "apache-2.0": "Some words before.\nLicensed under the Apache License,\nVersion 2.0.\nAnd some after.",
+        "mit": "MIT License", "mit ": "// SPDX-License-Identifier: MIT", "unknown": gpl % 2, "apache-2.0 mit": "License: MIT\nLicense: Apache-2.0",
+        "cc-by-4.0 gpl-3.0": f"Licensed under CC BY 4.0.\n\n{gpl % 3}"}
+    found = licences.licence_notices(spark.createDataFrame([(k, t) for k, t in texts.items()], "doc_id string, text string"), licences.fit(spark)).collect()
+    assert {k: " ".join(sorted(r.family for r in found if r.doc_id == k)) for k in texts} == {k: k.strip() for k in texts}
+
+
 def test_tokenizer_folder_is_named():
     assert os.path.exists(tokens.byte_bpe_path())
