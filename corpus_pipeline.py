@@ -4,7 +4,7 @@
 a table, which is written and read again before the next step.  All but the last return
 the columns of documents: toxic documents, all but one document of each group of near
 duplicates and documents that hold benchmark items are removed, then sources are
-mixed in equal parts.  The last step writes token files and lists what they hold.
+mixed in equal parts.  The last step writes token files in random order and lists what they hold.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from opsready.llm import decontamination, jaccard, mixing, tokens, toxicity
 from opsready.llm.scratch import Scratch
 
+# Decides the order of the training files.
+SEED = 0
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity below 0.5, by a model trained on the labels in ``sf_dir``."""
@@ -44,8 +47,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token files of all documents, and per document: doc_id, start, n_tokens, ids_crc32."""
-    return tokens.token_output(docs)
+    """Token files of all documents in random order, and per document: doc_id, start, n_tokens, ids_crc32.
+
+    ``docs`` is read from files.  A row's place in them decides its order, so copies of a document
+    are spread; the part of a file's name that differs from run to run does not count."""
+    file = F.regexp_replace("_metadata.file_name", "-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", "")
+    return tokens.token_output(docs.withColumn("place", F.xxhash64(file, "_metadata.row_index", F.lit(SEED))), order="place")
 
 
 STAGES = [

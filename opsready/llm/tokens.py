@@ -168,11 +168,11 @@ def unpack(file: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids.reshape(-1)[:n], doc_ids, lengths
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> None:
-    """Write the ids of ``docs`` (doc_id long, text) to ``path``, in ascending order of doc_id.
+def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, order: str = "doc_id") -> None:
+    """Write the ids of ``docs`` (doc_id long, text) to ``path``, in ascending order of the column ``order``.
 
     ``end_id`` follows every document.  A null text counts as empty; rows with a null doc_id are left out;
-    rows that repeat a doc_id follow one another.  The whole table is replaced."""
+    rows that are equal in ``order`` follow one another.  The whole table is replaced."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, segment, held, size = encoder_for(tokenizer), TaskContext.get().partitionId(), 0, [], 0
 
@@ -190,7 +190,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
         if held:
             yield file()
 
-    docs = docs.where("doc_id is not null").select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    docs = docs.where("doc_id is not null").select("doc_id", "text", F.col(order).alias("order")).repartitionByRange("order").sortWithinPartitions("order").drop("order")
     docs.mapInArrow(run, "part long, segment long, first_doc long, n_ids long, file binary").write.mode("overwrite").parquet(path)
 
 
@@ -222,10 +222,10 @@ def byte_bpe_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def token_output(docs: DataFrame) -> DataFrame:
-    """Write ``docs`` (doc_id, text) as token files in the run's own folder and list what they hold of each document."""
+def token_output(docs: DataFrame, order: str = "doc_id") -> DataFrame:
+    """Write ``docs`` (doc_id, text), sorted by ``order``, as token files in the run's own folder and list what they hold of each document."""
     path = Scratch(docs.sparkSession).new_path()
-    write_tokens(docs.withColumn("doc_id", F.col("doc_id").cast("long")), path, byte_bpe_path())
+    write_tokens(docs.withColumn("doc_id", F.col("doc_id").cast("long")), path, byte_bpe_path(), order=order)
     return read_documents(docs.sparkSession, path)
 
 

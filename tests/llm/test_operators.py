@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from opsready.llm import decontamination, jaccard, language, licences, mixing, neighbours, tokens, toxicity
 from opsready.llm.textarrays import as_texts
 
@@ -81,6 +82,15 @@ def test_token_files_hold_the_library_ids(spark, rows):
         start += len(ids)
 
 
+def test_training_files_spread_the_copies_of_a_document(spark, tmp_path):
+    docs = [(i, f"text {i}") for i in range(20) for _ in range(10)]
+    spark.createDataFrame(docs, "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "docs"))
+    found = corpus_pipeline.write_tokens(spark, spark.read.parquet(str(tmp_path / "docs")), str(tmp_path)).orderBy("start").collect()
+    order = [r.doc_id for r in found]
+    assert sorted(order) == [i for i, _ in docs]
+    assert sum(a == b for a, b in zip(order, order[1:])) < 40 and sum(a > b for a, b in zip(order, order[1:])) > 60
+
+
 def test_token_file_round_trip_and_damage():
     ids = np.random.default_rng(1).zipf(1.3, 70_001).clip(0, 50_000).astype(np.uint32)
     file = tokens.pack(ids, np.array([7, 9]), np.array([70_000, 1]))
