@@ -9,7 +9,7 @@ from opsready.plans.readiness import CURRENT_RECORDS_CTE, EVALUATE_ONBOARDING_SQ
 from opsready.sources.current import latest_versions
 from opsready.operators.onboarding import onboarding_evaluation
 from opsready.sources.ingest import fold_case, stage
-from opsready.sources.merge import merge_current
+from opsready.sources.merge import current_rows, write_batch
 from opsready.sources.schemas import TABLES
 from opsready.sources.storage import table_location, write_table
 from opsready.sources.tables import ARRIVAL_COLUMNS, read_table
@@ -68,15 +68,20 @@ def onboarding_current_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_merge(spark, base_dir, "provider_onboarding")
 
 
-def _current_merge(spark, base_dir, name, staged=None) -> DataFrame:
+def _current_merge(spark, base_dir, name, staged=None, batch="extract") -> DataFrame:
     if staged is None:
         staged, _ = stage(read_table(spark, base_dir, name, arrival=True), name)
-    return merge_current(spark, staged, name, table_location(spark, CURRENT_TABLES[name], base_dir))
+    _, key, ts = TABLES[name]
+    path = table_location(spark, CURRENT_TABLES[name], base_dir)
+    write_batch(staged, key, ts, path, batch)
+    return current_rows(staged, key, ts, path)
+
 
+def current_merge(spark: SparkSession, base_dir: str, name: str, staged: DataFrame = None, batch: str = "extract") -> DataFrame:
+    """Upsert the staged versions of ``name`` into its current table.
 
-def current_merge(spark: SparkSession, base_dir: str, name: str, staged: DataFrame = None) -> DataFrame:
-    """Upsert the staged versions of ``name`` into its current table."""
-    return _without_arrival(_current_merge(spark, base_dir, name, staged))
+    ``batch`` names them: the same name replaces what it stored before, a new one adds to the table."""
+    return _without_arrival(_current_merge(spark, base_dir, name, staged, batch))
 
 
 def staged_current(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -8,11 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsready.plans import export, readiness, warehouse
-from opsready.sources import merge
 from opsready.sources.current import latest_versions
 from opsready.sources.export import read_exported_csv
 from opsready.sources.ingest import stage
-from opsready.sources.merge import current_rows, merge_current
+from opsready.sources.merge import current_rows, write_batch
 from opsready.sources.tables import read_table
 from tests.helpers import assert_same, spark_rows
 
@@ -46,20 +45,25 @@ def test_current_keeps_latest_version(spark):
     assert got == {"A": "new", "B": "x"}
 
 
+def merged(rows, path, batch):
+    """The current claims table after applying ``rows`` as one batch."""
+    write_batch(rows, "claim_id", "extracted_at", path, batch)
+    return current_rows(rows, "claim_id", "extracted_at", path)
+
+
 def test_merge_is_idempotent_and_never_rolls_back(spark, odd):
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "current_claims")
     staged, _ = stage(read_table(spark, odd, "lab_claims"), "lab_claims")
     newest = staged.agg(F.max("extracted_at")).first()[0]
     early = staged.where(F.col("extracted_at") < F.lit(newest) - F.expr("INTERVAL 30 DAYS"))
     late = staged.where(F.col("extracted_at") >= F.lit(newest) - F.expr("INTERVAL 30 DAYS"))
-    merge_current(spark, late, "lab_claims", path)
-    first = spark_rows(merge_current(spark, early, "lab_claims", path))
-    again = spark_rows(merge_current(spark, early, "lab_claims", path))
-    assert_same(first, again)
+    merged(late, path, 1)
+    first = spark_rows(merged(early, path, 2))
+    assert_same(first, spark_rows(merged(early, path, 2)))
+    assert_same(first, spark_rows(merged(early, path, 3)))
     whole = latest_versions(staged, "claim_id")
     assert sum(first.values()) == whole.count()
-    merged = merge_current(spark, early, "lab_claims", path)
-    assert_same(spark_rows(merged.select("claim_id", "extracted_at")),
+    assert_same(spark_rows(merged(early, path, 2).select("claim_id", "extracted_at")),
                 spark_rows(whole.select("claim_id", "extracted_at")))
 
 
@@ -72,29 +76,25 @@ def _versions(spark, *rows):
 
 def test_stopped_merge_keeps_stored_rows(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "current_claims")
-    merge_current(spark, _versions(spark, ("A", 1, "a"), ("B", 5, "b")), "lab_claims", path)
+    stored = merged(_versions(spark, ("A", 1, "a"), ("B", 5, "b")), path, 1)
     batch = _versions(spark, ("B", 2, "late"), ("C", 3, "c"))
     failing = batch.withColumn("v", F.when(F.col("claim_id") == "C", F.raise_error(F.lit("stopped"))).otherwise(F.col("v")))
     with pytest.raises(Exception, match="stopped"):
-        merge_current(spark, failing, "lab_claims", path).collect()
-    # What a job leaves that dies while its files are moved into place.
-    (_versions(spark, ("Z", 9, "half")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-     .parquet(f"{path}/000000007-full"))
-    assert {r.claim_id for r in current_rows(spark, path, "claim_id", "extracted_at").collect()} == {"A", "B"}
-    merged = merge_current(spark, batch, "lab_claims", path)
-    assert {r.claim_id: r.v for r in merged.collect()} == {"A": "a", "B": "b", "C": "c"}
+        merged(failing, path, 2)
+    assert {r.claim_id: r.v for r in stored.collect()} == {"A": "a", "B": "b"}
+    # What a job leaves of a batch when it dies while its files are moved into place.
+    _versions(spark, ("C", 3, "c")).write.mode("overwrite").parquet(f"{path}/batch=2")
+    assert {r.claim_id: r.v for r in merged(batch, path, 2).collect()} == {"A": "a", "B": "b", "C": "c"}
 
 
-def test_changes_add_up_to_the_newest_versions(spark, monkeypatch):
-    monkeypatch.setattr(merge, "MOST_CHANGES", 2)
+def test_batches_add_up_to_the_newest_versions(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "live")
-    assert current_rows(spark, path, "claim_id", "extracted_at") is None
     batches = [(), (("A", 1, "a"), ("B", 5, "b")), (("A", 3, "newer"),), (("A", 2, "late"), ("C", 1, "c")), (("C", 1, "c"),)]
-    for rows in batches:
-        merge.add_changes(_versions(spark, *rows), "claim_id", "extracted_at", path)
-    assert any(name.endswith("-full") for name in os.listdir(path))
-    got = [(r.claim_id, r.v) for r in current_rows(spark, path, "claim_id", "extracted_at").collect()]
-    assert sorted(got) == [("A", "newer"), ("B", "b"), ("C", "c")]
+    for number, rows in enumerate(batches):
+        table = merged(_versions(spark, *rows), path, number)
+    assert sorted((r.claim_id, r.v) for r in table.collect()) == [("A", "newer"), ("B", "b"), ("C", "c")]
+    wider = _versions(spark, ("D", 1, "d")).withColumn("added", F.lit(1))
+    assert {r.claim_id: r.added for r in merged(wider, path, 9).collect()} == {"A": None, "B": None, "C": None, "D": 1}
 
 
 def test_csv_export_round_trip(spark, odd):
