@@ -8,6 +8,7 @@ from opsready.operators import queues as q
 from opsready.plans.metrics import kpis_from_stack
 from opsready.plans.queues import CASE_ITEM_INPUTS, CLAIM_ITEM_INPUTS, ONB_ITEM_INPUTS, items_from_current
 from opsready.plans.readiness import current_cases, current_claims, current_onboarding
+from opsready.sources.schemas import WORKFLOWS
 from opsready.sources.storage import checkpointed, write_table
 
 
@@ -38,11 +39,8 @@ def command_center_refresh(spark: SparkSession, base_dir: str, top_limit: int =
                .unionByName(claims.select(F.lit("claims").alias("workflow"),
                                           F.col("claim_readiness_status").alias("status"), "owner_team",
                                           "aging_bucket", "estimated_revenue_at_risk_synthetic")))
-    matrix = (stacked.groupBy("workflow").agg(*[F.count_if(F.col("status") == s).alias(s) for s in m.STATE_RANK])
-              .selectExpr("workflow", "stack(3, 'READY', 1, `READY`, 'NEEDS REVIEW', 2, `NEEDS REVIEW`, "
-                          "'BLOCKED', 3, `BLOCKED`) as (status, rank, records)")
-              .groupBy("status", "rank").pivot("workflow", ["prior_auth", "onboarding", "claims"])
-              .agg(F.sum("records")).na.fill(0, ["prior_auth", "onboarding", "claims"])
-              .orderBy("rank").drop("rank"))
+    counts = {(w, s): F.count_if((F.col("workflow") == w) & (F.col("status") == s)) for w in WORKFLOWS for s in m.STATE_RANK}
+    rows = F.array(*(F.struct(F.lit(s).alias("status"), *(counts[w, s].alias(w) for w in WORKFLOWS)) for s in m.STATE_RANK))
+    matrix = stacked.agg(rows.alias("rows")).select(F.inline("rows"))
     write_table(matrix, spark, "command_center/status_matrix", base_dir)
     return write_table(kpis_from_stack(stacked), spark, "command_center/kpis", base_dir)

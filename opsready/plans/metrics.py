@@ -1,6 +1,8 @@
 """Metric jobs over the current version of each record's stored labels."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsready.functions import rate
@@ -193,86 +195,75 @@ CATALOG_CLAIM_COLUMNS = ("claim_readiness_status", "denial_risk_category", "esti
                          "owner_team")
 
 
+def _catalog_rows(df: DataFrame, module: str, scalars: dict, by_dimension: dict) -> DataFrame:
+    """(module, metric, dimension, value) of one table in one aggregation.
+
+    ``scalars`` maps metrics to aggregates over all rows; ``by_dimension`` maps others to the columns they
+    are grouped by, their aggregate, and the dimension's text.  A grouping set for each goes through the data together;
+    a metric without a row, as over an empty table, is 0."""
+    keys = sorted({k for columns, _, _ in by_dimension.values() for k in columns})
+    sets = [[], *(list(columns) for columns, _, _ in by_dimension.values())]
+    named = {**scalars, **{metric: value for metric, (_, value, _) in by_dimension.items()}}
+    grouped = df.groupingSets(sets, *keys).agg(F.grouping_id().alias("_set"), *(v.cast("double").alias(k) for k, v in named.items()))
+
+    def entries(metrics, dimension):
+        return F.array(*(F.struct(F.lit(k).alias("metric"), dimension.cast("string").alias("dimension"), F.col(k).alias("value")) for k in metrics))
+    rows = F.when(F.col("_set") == 2 ** len(keys) - 1, entries(scalars, F.lit(None)))
+    for metric, (columns, _, dimension) in by_dimension.items():
+        known = reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in columns))
+        number = sum(2 ** (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in columns)
+        rows = rows.when((F.col("_set") == number) & known, entries([metric], dimension))
+    found = grouped.select(F.inline(rows)).withColumn("found", F.lit(True))
+    absent = df.sparkSession.createDataFrame([(k, None, 0.0, False) for k in scalars], found.schema)
+    return (found.unionAll(absent).groupBy("metric", "dimension").agg(F.max_by("value", "found").alias("value"))
+            .select(F.lit(module).alias("module"), "metric", "dimension", "value"))
+
+
 def metric_catalog_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every catalog metric as long-form (module, metric, dimension, value).
-
-    Each table's current versions are selected once with every column the
-    catalog needs; all metrics derive from those three frames, so the plan
-    holds one version-selection shuffle per table, reused by every part."""
-    cases = current_cases(spark, base_dir, CATALOG_CASE_COLUMNS)
-    onb = current_onboarding(spark, base_dir, CATALOG_ONB_COLUMNS)
-    claims = current_claims(spark, base_dir, CATALOG_CLAIM_COLUMNS)
+    """Every catalog metric as long-form (module, metric, dimension, value), from one pass over each table."""
     c = F.col
-
-    def scalars(df, module, names):
-        return df.select(F.lit(module).alias("module"), F.inline(F.array(*[
-            F.struct(F.lit(metric).alias("metric"), F.lit(None).cast("string").alias("dimension"),
-                     value.cast("double").alias("value")) for metric, value in names])))
-
-    pa_row = cases.agg(
-        rate(c("readiness_status") == "READY").alias("r"), rate(c("readiness_status") == "BLOCKED").alias("b"),
-        rate(c("readiness_status") == "NEEDS REVIEW").alias("n"), m.mean("missing_field_count").alias("mf"),
-        m.mean("days_to_ready").alias("dr"), m.mean("data_completeness_score").alias("dc"),
-        rate(~c("readiness_status").eqNullSafe("READY")).alias("rw"))
-    onb_row = onb.agg(rate(c("readiness_status") == "READY").alias("r"), m.mean("days_in_stage").alias("d"),
-                      rate(c("days_in_stage") > 30).alias("a"))
-    claim_row = claims.agg(
-        rate(c("claim_readiness_status") == "READY").alias("r"),
-        rate(c("claim_readiness_status") == "BLOCKED").alias("b"),
-        rate(c("claim_readiness_status") == "NEEDS REVIEW").alias("n"),
-        m.revenue_sum().alias("rev"), rate(c("aging_bucket").isin(*m.AGED_BUCKETS)).alias("ag"),
-        rate(c("payer_rule_status") == "fail").alias("pf"), rate(c("prior_auth_status") == "missing").alias("am"),
-        rate(c("documentation_status").isin("incomplete", "stale")).alias("dm"))
-    parts = [
-        scalars(pa_row, "prior_authorization", [
-            ("readiness_rate", c("r")), ("blocked_rate", c("b")), ("needs_review_rate", c("n")),
-            ("average_missing_fields", c("mf")), ("average_days_to_ready", c("dr")),
-            ("data_completeness_score", c("dc")), ("review_workload_rate", c("rw"))]),
-        scalars(onb_row, "provider_onboarding", [
-            ("onboarding_ready_rate", c("r")), ("provider_ready_rate", c("r")), ("average_days_in_stage", c("d")),
-            ("aging_task_rate", c("a"))]),
-        m.payer_clinic_ready_matrix(onb).select(
-            F.lit("provider_onboarding").alias("module"), F.lit("payer_clinic_ready_rate").alias("metric"),
-            F.concat_ws("|", "clinic_id", "payer_name_mock").alias("dimension"), F.col("ready_rate").alias("value")),
-        scalars(claim_row, "revenue_cycle", [
-            ("clean_claim_readiness_rate", c("r")), ("blocked_claim_rate", c("b")),
-            ("needs_review_claim_rate", c("n")), ("revenue_at_risk_synthetic", c("rev")),
-            ("aging_claim_rate", c("ag")), ("payer_rule_failure_rate", c("pf")),
-            ("authorization_missing_rate", c("am")), ("documentation_missing_rate", c("dm"))]),
-        m.denial_risk_distribution(claims).select(
-            F.lit("revenue_cycle").alias("module"), F.lit("denial_risk_rate").alias("metric"),
-            F.col("denial_risk_category").alias("dimension"), F.col("share").alias("value")),
-        m.open_count_by_owner(claims, "claim_readiness_status").select(
-            F.lit("revenue_cycle").alias("module"), F.lit("owner_workqueue_volume").alias("metric"),
-            F.col("owner_team").alias("dimension"), F.col("open_claims").cast("double").alias("value")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cases = _catalog_rows(current_cases(spark, base_dir, CATALOG_CASE_COLUMNS), "prior_authorization", {
+        "readiness_rate": rate(c("readiness_status") == "READY"), "blocked_rate": rate(c("readiness_status") == "BLOCKED"),
+        "needs_review_rate": rate(c("readiness_status") == "NEEDS REVIEW"), "average_missing_fields": m.mean("missing_field_count"),
+        "average_days_to_ready": m.mean("days_to_ready"), "data_completeness_score": m.mean("data_completeness_score"),
+        "review_workload_rate": rate(~c("readiness_status").eqNullSafe("READY"))}, {})
+    ready = rate(c("readiness_status") == "READY")
+    onboarding = _catalog_rows(current_onboarding(spark, base_dir, CATALOG_ONB_COLUMNS), "provider_onboarding", {
+        "onboarding_ready_rate": ready, "provider_ready_rate": ready, "average_days_in_stage": m.mean("days_in_stage"),
+        "aging_task_rate": rate(c("days_in_stage") > 30)}, {
+        "payer_clinic_ready_rate": (("clinic_id", "payer_name_mock"), ready, F.concat_ws("|", "clinic_id", "payer_name_mock"))})
+    claims = _catalog_rows(current_claims(spark, base_dir, CATALOG_CLAIM_COLUMNS), "revenue_cycle", {
+        "clean_claim_readiness_rate": rate(c("claim_readiness_status") == "READY"),
+        "blocked_claim_rate": rate(c("claim_readiness_status") == "BLOCKED"),
+        "needs_review_claim_rate": rate(c("claim_readiness_status") == "NEEDS REVIEW"),
+        "revenue_at_risk_synthetic": m.revenue_sum(), "aging_claim_rate": rate(c("aging_bucket").isin(*m.AGED_BUCKETS)),
+        "payer_rule_failure_rate": rate(c("payer_rule_status") == "fail"), "authorization_missing_rate": rate(c("prior_auth_status") == "missing"),
+        "documentation_missing_rate": rate(c("documentation_status").isin("incomplete", "stale"))}, {
+        "denial_risk_rate": (("denial_risk_category",), F.count(F.lit(1)), c("denial_risk_category")),
+        "owner_workqueue_volume": (("owner_team",), F.count_if(~c("claim_readiness_status").eqNullSafe("READY")), c("owner_team"))})
+    # Shares of risk categories are taken of the counts, one row for each category; owners without open claims have no row.
+    is_risk = c("metric") == "denial_risk_rate"
+    total = F.sum(F.when(is_risk, c("value"))).over(Window.partitionBy("metric"))
+    claims = claims.withColumn("value", F.when(is_risk, c("value") / total).otherwise(c("value")))
+    return cases.unionAll(onboarding).unionAll(claims.where("metric != 'owner_workqueue_volume' or value > 0"))
 
 
 def executive_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One KPI row per workflow: state shares, mean completeness and age,
+    """One KPI row per workflow, also for one without records: state shares, mean completeness and age,
     review workload, aging share (age > 30 days), and for claims the revenue
     at risk, aged-claim count and commonest stored denial-risk category
     ('n/a' when there is none; ties go to the smallest label).  The three
     tables are stacked narrowly and aggregated once per workflow."""
     c = F.col
     parts = []
-    for w in ("prior_auth", "onboarding", "claims"):
+    for w in WORKFLOWS:
         extra = {"prior_auth": ("data_completeness_score",), "onboarding": (),
                  "claims": ("data_completeness_score", "aging_bucket", "estimated_revenue_at_risk_synthetic",
                             "denial_risk_category")}[w]
         df = _status_frame(spark, base_dir, w, (_AGE[w],) + extra).withColumnRenamed(_AGE[w], "age")
-        for col, dtype in (("data_completeness_score", "double"), ("aging_bucket", "string"),
-                           ("estimated_revenue_at_risk_synthetic", "double"), ("denial_risk_category", "string")):
-            if col not in df.columns:
-                df = df.withColumn(col, F.lit(None).cast(dtype))
-        parts.append(df.select(F.lit(w).alias("workflow"), "status", "age", "data_completeness_score",
-                               "aging_bucket", "estimated_revenue_at_risk_synthetic", "denial_risk_category"))
-    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return stacked.groupBy("workflow").agg(
+        parts.append(df.select(F.lit(w).alias("workflow"), "status", "age", *extra))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    found = stacked.groupBy("workflow").agg(
         F.count(F.lit(1)).alias("records"),
         rate(c("status") == "READY").alias("ready_rate"),
         rate(c("status") == "NEEDS REVIEW").alias("needs_review_rate"),
@@ -284,7 +275,15 @@ def executive_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         m.revenue_sum().alias("revenue_at_risk_synthetic"),
         F.count_if(F.coalesce(c("aging_bucket").isin(*m.AGED_BUCKETS), F.lit(False))).alias("aging_claims_count"),
         F.coalesce(F.mode("denial_risk_category", True), F.lit("n/a")).alias("top_denial_risk_category"),
-    ).withColumn("safety_notice", F.lit(SAFETY_NOTICE))
+    )
+    # A workflow without records has no group: its counts and rates are 0.
+    rows = spark.createDataFrame([(w,) for w in WORKFLOWS], "workflow string").join(found, "workflow", "left")
+    absent = c("records").isNull()
+    filled = {f.name: F.when(absent, F.lit("n/a" if f.name == "top_denial_risk_category" else 0).cast(f.dataType)).otherwise(c(f.name))
+              for f in found.schema if f.name not in ("workflow", "records")}
+    return rows.select("workflow", F.coalesce("records", F.lit(0)).alias("records"), *(v.alias(k) for k, v in filled.items()),
+                       F.lit(SAFETY_NOTICE).alias("safety_notice"))
+
 
 # Reference SQL (DuckDB) for the metric jobs above; tests compare with it.
 

@@ -2,10 +2,12 @@
 plausibility of stored labels and status-mix bands."""
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsready import BLOCKED, NEEDS_REVIEW, READY, STATES
 from opsready.functions import is_unassigned
 from opsready.operators import quality as dq
 from opsready.plans.metrics import status_rates
@@ -61,6 +63,38 @@ def _assertions(df: DataFrame, pairs) -> DataFrame:
                   .alias("_a")).select(F.inline("_a"))
 
 
+def _claim_assertions(claims: DataFrame) -> DataFrame:
+    """Assertions on claims (status, clinic_id ...), from sums per clinic that are added up, so that claims are read once."""
+    status, revenue = F.col("status"), F.col("estimated_revenue_at_risk_synthetic")
+    sums = []
+    for state in STATES:
+        sums.append(F.count_if(status == state).alias(f"{state} records"))
+        for name in ("days_since_service", "estimated_revenue_at_risk_synthetic"):
+            value = F.when((status == state) & ~F.isnan(F.col(name).cast("double")), F.col(name).cast("double"))
+            sums += [F.sum(value).alias(f"{state} {name}"), F.count(value).alias(f"{state} {name} values")]
+    clinics = claims.groupBy("clinic_id").agg(
+        (F.count_if(status == BLOCKED) / F.count(F.lit(1))).alias("blocked_share"), F.count_if(revenue < 0).alias("negative"),
+        F.count_if((status == BLOCKED) & is_unassigned("owner_team")).alias("without_owner"), *sums)
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
+
+    def mean(name: str, state: str) -> Column:
+        return F.try_divide(F.sum(f"{state} {name}"), F.sum(f"{state} {name} values"))
+    days, money = "days_since_service", "estimated_revenue_at_risk_synthetic"
+    return _assertions(clinics, [
+        ("claims_blocked_older", _gt(mean(days, BLOCKED), mean(days, READY))),
+        ("claims_review_older", _gt(mean(days, NEEDS_REVIEW), mean(days, READY))),
+        ("revenue_non_negative", total("negative") == 0),
+        ("revenue_ready_zero", total(f"{READY} {money}") == 0),
+        ("revenue_open_positive", (total(f"{BLOCKED} {money}") > 0) & (total(f"{NEEDS_REVIEW} {money}") > 0)),
+        ("revenue_blocked_above_review", _gt(mean(money, BLOCKED), mean(money, NEEDS_REVIEW))),
+        ("all_states_claims", (total(f"{READY} records") > 0) & (total(f"{NEEDS_REVIEW} records") > 0) & (total(f"{BLOCKED} records") > 0)),
+        ("blocked_have_owner_claims", total("without_owner") == 0),
+        ("claim_blocked_rate_spread", _gt(F.max("blocked_share") - F.min("blocked_share"), F.lit(0.05))),
+    ])
+
+
 def dq_plausibility_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per plausibility assertion on current stored labels."""
     s = "status"
@@ -71,8 +105,6 @@ def dq_plausibility_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     claims = current_claims(spark, base_dir, ("claim_readiness_status", "days_since_service", "owner_team",
                                               "clinic_id", "estimated_revenue_at_risk_synthetic")) \
         .withColumnRenamed("claim_readiness_status", s)
-    rev = F.col("estimated_revenue_at_risk_synthetic")
-
     def states_present():
         return ((F.count_if(F.col(s) == "READY") > 0) & (F.count_if(F.col(s) == "NEEDS REVIEW") > 0)
                 & (F.count_if(F.col(s) == "BLOCKED") > 0))
@@ -80,9 +112,6 @@ def dq_plausibility_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     def owners_present():
         return F.count_if(F.coalesce(F.col(s) == "BLOCKED", F.lit(False)) & is_unassigned("owner_team")) == 0
 
-    def rev_sum(state):
-        return F.coalesce(F.sum(F.when(F.col(s) == state, rev)), F.lit(0.0))
-
     parts = [
         _assertions(cases, [
             ("pa_blocked_more_failed", _gt(_state_mean("failed_blocker_count", "BLOCKED", s),
@@ -101,28 +130,9 @@ def dq_plausibility_profile(spark: SparkSession, base_dir: str) -> DataFrame:
             ("all_states_onboarding", states_present()),
             ("blocked_have_owner_onboarding", owners_present()),
         ]),
-        _assertions(claims, [
-            ("claims_blocked_older", _gt(_state_mean("days_since_service", "BLOCKED", s),
-                                         _state_mean("days_since_service", "READY", s))),
-            ("claims_review_older", _gt(_state_mean("days_since_service", "NEEDS REVIEW", s),
-                                        _state_mean("days_since_service", "READY", s))),
-            ("revenue_non_negative", F.count_if(F.coalesce(rev < 0, F.lit(False))) == 0),
-            ("revenue_ready_zero", rev_sum("READY") == 0),
-            ("revenue_open_positive", (rev_sum("BLOCKED") > 0) & (rev_sum("NEEDS REVIEW") > 0)),
-            ("revenue_blocked_above_review", _gt(_state_mean("estimated_revenue_at_risk_synthetic", "BLOCKED", s),
-                                                 _state_mean("estimated_revenue_at_risk_synthetic", "NEEDS REVIEW",
-                                                             s))),
-            ("all_states_claims", states_present()),
-            ("blocked_have_owner_claims", owners_present()),
-        ]),
-        claims.groupBy("clinic_id").agg((F.count_if(F.col(s) == "BLOCKED") / F.count(F.lit(1))).alias("_b"))
-        .agg(_gt(F.max("_b") - F.min("_b"), F.lit(0.05)).alias("passed"))
-        .select(F.lit("claim_blocked_rate_spread").alias("assertion"), "passed"),
+        _claim_assertions(claims),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def dq_status_mix_bands(spark: SparkSession, base_dir: str) -> DataFrame:

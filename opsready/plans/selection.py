@@ -1,5 +1,7 @@
 """Dashboard selections: filter values and the filters themselves."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,23 +45,24 @@ def filter_workflows(spark: SparkSession, base_dir: str, clinics=(), payers=(),
             .unionByName(claims.select(F.lit("claims").alias("workflow"), F.col("claim_id").alias("record_id"))))
 
 
+# Dimension -> column that holds its values, for each workflow table that has any.
+DIMENSIONS = (
+    (current_cases, {"clinic": "clinic_id"}),
+    (current_onboarding, {"clinic": "clinic_id", "payer": "payer_name_mock", "owner_team": "owner_team", "specialty": "specialty"}),
+    (current_claims, {"clinic": "clinic_id", "payer": "payer_name_mock", "owner_team": "owner_team"}),
+)
+
+
 def dimension_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct exact filter values: clinics of all tables, payers and owner
-    teams of onboarding and claims, specialties of onboarding."""
-    cases = current_cases(spark, base_dir, ("clinic_id",))
-    onb = current_onboarding(spark, base_dir, ("clinic_id", "payer_name_mock", "owner_team", "specialty"))
-    claims = current_claims(spark, base_dir, ("clinic_id", "payer_name_mock", "owner_team"))
-
-    def pick(df, dim, col):
-        return df.select(F.lit(dim).alias("dimension"), F.col(col).alias("value"))
-    parts = [pick(cases, "clinic", "clinic_id"), pick(onb, "clinic", "clinic_id"), pick(claims, "clinic", "clinic_id"),
-             pick(onb, "payer", "payer_name_mock"), pick(claims, "payer", "payer_name_mock"),
-             pick(onb, "owner_team", "owner_team"), pick(claims, "owner_team", "owner_team"),
-             pick(onb, "specialty", "specialty")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("value").isNotNull()).distinct()
+    teams of onboarding and claims, specialties of onboarding.
+
+    Each current row gives all its (dimension, value) pairs at once, so every table is read once."""
+    parts = []
+    for current, columns in DIMENSIONS:
+        pairs = F.array(*(F.struct(F.lit(d).alias("dimension"), F.col(c).alias("value")) for d, c in columns.items()))
+        parts.append(current(spark, base_dir, tuple(columns.values())).select(F.inline(pairs)))
+    return reduce(DataFrame.unionByName, parts).where(F.col("value").isNotNull()).distinct()
 
 
 # Reference SQL (DuckDB) for the selection jobs; tests compare with it.

@@ -19,23 +19,15 @@ def table_path(base_dir: str, name: str) -> str:
 ARRIVAL_COLUMNS = ("_arrival_time", "_arrival_file", "_arrival_row")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet",
-               arrival: bool = False) -> DataFrame:
-    """Read one extract with its declared schema.
+def read_table(spark: SparkSession, base_dir: str, name: str, arrival: bool = False) -> DataFrame:
+    """Read one Parquet extract with its declared schema.
 
     A missing input is an error (Spark raises on a path that does not exist);
-    there is no fallback to generated data.  Columns are selected by name so a
-    file whose columns come in another order still lines up."""
+    there is no fallback to generated data.  Columns are matched by name, so their
+    order in the files doesn't matter.  ``csv_extracts`` reads extracts that arrive as CSV."""
     schema = TABLES[name][0]
-    if fmt == "parquet":
-        df = spark.read.schema(schema).parquet(table_path(base_dir, name))
-    elif fmt == "csv":
-        df = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-              .csv(os.path.join(base_dir, name)))
-    else:
-        raise ValueError(f"unsupported format {fmt!r}")
-    extra = arrival_columns() if arrival and fmt == "parquet" else []
-    return df.select(*schema.fieldNames(), *extra)
+    df = spark.read.schema(schema).parquet(table_path(base_dir, name))
+    return df.select(*schema.fieldNames(), *(arrival_columns() if arrival else []))
 
 
 def arrival_columns():
