@@ -100,9 +100,10 @@ def aging_bucket_distribution(df: DataFrame) -> DataFrame:
             .selectExpr(f"stack(4, {stack}) as (bucket, position, claims)"))
 
 
-def revenue_sum(col: str = "estimated_revenue_at_risk_synthetic") -> Column:
-    """Exact sum in cents; 0.00 when there are no values."""
-    return F.coalesce(F.sum(F.col(col).cast("decimal(18,2)")), F.lit(0).cast("decimal(18,2)")) \
+def revenue_sum(col="estimated_revenue_at_risk_synthetic") -> Column:
+    """Exact sum of a column in cents; 0.00 when there are no values."""
+    value = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(F.sum(value.cast("decimal(18,2)")), F.lit(0).cast("decimal(18,2)")) \
         .cast("decimal(18,2)")
 
 

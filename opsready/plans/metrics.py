@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from opsready.functions import rate
 from opsready.operators import metrics as m
-from opsready.plans.readiness import CURRENT_RECORDS_CTE, current_cases, current_claims, current_onboarding
+from opsready.operators.claims import evaluate_claims
+from opsready.plans.readiness import CLAIM_RULE_INPUTS, CURRENT_RECORDS_CTE, EVALUATE_CLAIMS_SQL, current_cases, current_claims, current_onboarding
 from opsready.sources.schemas import WORKFLOWS
 
 _CURRENT = {"prior_auth": current_cases, "onboarding": current_onboarding, "claims": current_claims}
@@ -285,6 +286,22 @@ def executive_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.lit(SAFETY_NOTICE).alias("safety_notice"))
 
 
+def claim_blocker_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per payer and claim blocker, the claims and revenue that it holds up, and those that fixing it alone would free."""
+    columns = ("payer_name_mock", "estimated_revenue_at_risk_synthetic")
+    claims = evaluate_claims(current_claims(spark, base_dir, CLAIM_RULE_INPUTS + columns), columns + ("claim_id",)).where(F.col("status") == "BLOCKED")
+    sole = F.col("sole")
+    return (claims.select(*columns, (F.size("blockers") == 1).alias("sole"), F.explode("blockers").alias("blocker"))
+            .groupBy("payer_name_mock", "blocker")
+            .agg(F.count(F.lit(1)).alias("claims"), m.revenue_sum().alias("revenue_at_risk"), F.count_if(sole).alias("sole_claims"),
+                 m.revenue_sum(F.when(sole, F.col("estimated_revenue_at_risk_synthetic"))).alias("sole_revenue")))
+
+
+def payer_clinic_ready_pivot(spark: SparkSession, base_dir: str, payers=None) -> DataFrame:
+    """The READY rate of onboarding records with clinics as rows and payers as columns, for dashboards."""
+    return m.payer_clinic_ready_pivot(current_onboarding(spark, base_dir, ("clinic_id", "payer_name_mock", "readiness_status")), payers)
+
+
 # Reference SQL (DuckDB) for the metric jobs above; tests compare with it.
 
 STATUS_BY_WORKFLOW_CTE = r"""
@@ -455,3 +472,14 @@ SELECT count(*) FILTER (WHERE status = 'BLOCKED') AS critical_blockers,
   '""" + SAFETY_NOTICE.replace("'", "''") + r"""' AS safety_notice
 FROM stacked
 """
+
+CLAIM_BLOCKER_IMPACT_SQL = r"""
+WITH evaluated AS (""" + EVALUATE_CLAIMS_SQL + r"""),
+""" + CURRENT_RECORDS_CTE.replace("WITH current_claims", "current_claims", 1) + r"""
+SELECT payer_name_mock, blocker, count(*) AS claims, coalesce(sum(cents), 0) AS revenue_at_risk,
+  count(*) FILTER (WHERE sole) AS sole_claims, coalesce(sum(cents) FILTER (WHERE sole), 0) AS sole_revenue
+FROM (SELECT payer_name_mock, unnest(blockers) AS blocker, len(blockers) = 1 AS sole,
+        CAST(estimated_revenue_at_risk_synthetic AS DECIMAL(18, 2)) AS cents
+      FROM evaluated JOIN current_claims USING (claim_id) WHERE status = 'BLOCKED')
+GROUP BY ALL
+"""

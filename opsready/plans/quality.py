@@ -11,7 +11,7 @@ from opsready import BLOCKED, NEEDS_REVIEW, READY, STATES
 from opsready.functions import is_unassigned
 from opsready.operators import quality as dq
 from opsready.plans.metrics import status_rates
-from opsready.plans.readiness import current_cases, current_claims, current_onboarding
+from opsready.plans.readiness import CURRENT_RECORDS_CTE, current_cases, current_claims, current_onboarding
 from opsready.sources.storage import write_table
 from opsready.sources.tables import read_table, table_path
 
@@ -139,6 +139,40 @@ def dq_status_mix_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     return dq.status_mix_bands(status_rates(spark, base_dir))
 
 
+# Workflow -> current records, id and status columns, score column, and columns that may not be negative.
+EXCEPTION_INPUTS = {
+    "prior_auth": (current_cases, "case_id", "readiness_status", "data_completeness_score",
+                   ("days_to_ready", "missing_field_count", "failed_blocker_count", "review_required_count")),
+    "onboarding": (current_onboarding, "provider_id", "readiness_status", "readiness_score", ("days_in_stage",)),
+    "claims": (current_claims, "claim_id", "claim_readiness_status", "data_completeness_score",
+               ("days_since_service", "missing_field_count", "failed_rule_count", "review_required_count",
+                "estimated_revenue_at_risk_synthetic")),
+}
+
+
+def data_quality_exceptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current records behind failed quality checks: one row per record and check it breaks, for teams to correct."""
+    parts = []
+    for workflow, (current, key, status, score, amounts) in EXCEPTION_INPUTS.items():
+        columns = ("clinic_id", status, score, *amounts, "owner_team", "synthetic_only_flag")
+        rows = current(spark, base_dir, columns + (("accession_id_mock",) if workflow == "claims" else ()))
+        broken = {
+            "valid_readiness_status": ~F.coalesce(F.col(status).isin(*STATES), F.lit(False)),
+            "non_negative_numeric_fields": F.greatest(*((F.coalesce(F.col(c), F.lit(0)) < 0) for c in amounts), F.lit(False)),
+            "score_between_0_and_1": ~F.isnan(score) & ~F.col(score).between(0, 1),
+            "synthetic_only_flag_true": ~F.coalesce("synthetic_only_flag", F.lit(False)),
+        }
+        if workflow != "onboarding":
+            broken["owner_present_for_blocked"] = (F.col(status) == BLOCKED) & is_unassigned("owner_team")
+        if workflow == "claims":
+            shared = rows.groupBy("accession_id_mock").agg(F.count(F.lit(1)).alias("claims")).where("claims > 1")
+            rows = rows.join(shared, "accession_id_mock", "left")
+            broken["no_duplicate_accession_id_mock"] = F.col("claims").isNotNull()
+        checks = F.array(*(F.when(is_broken, check) for check, is_broken in broken.items()))
+        parts.append(rows.select(F.lit(workflow).alias("workflow"), F.col(key).alias("record_id"), F.explode(checks).alias("check"), "clinic_id"))
+    return reduce(DataFrame.unionAll, parts).where(F.col("check").isNotNull())
+
+
 # Reference SQL (DuckDB) for the duplicate profile; tests compare with it.
 DQ_DUPLICATE_IDS_SQL = r"""
 WITH ids AS (
@@ -160,3 +194,25 @@ FROM per_id p JOIN (SELECT table_name, id_column, sum(copies - 1) AS repeats FRO
   USING (table_name, id_column)
 GROUP BY ALL
 """
+
+DATA_QUALITY_EXCEPTIONS_SQL = CURRENT_RECORDS_CTE + r"""
+, faults AS (
+  SELECT 'prior_auth' AS workflow, case_id AS record_id, clinic_id, readiness_status AS status, owner_team, synthetic_only_flag AS flag,
+    data_completeness_score AS score, least(days_to_ready, missing_field_count, failed_blocker_count, review_required_count) AS lowest, 1 AS sharing
+  FROM current_cases
+  UNION ALL SELECT 'onboarding', provider_id, clinic_id, readiness_status, 'not checked', synthetic_only_flag, readiness_score, days_in_stage, 1
+  FROM current_onboarding
+  UNION ALL SELECT 'claims', claim_id, clinic_id, claim_readiness_status, owner_team, synthetic_only_flag, data_completeness_score,
+    least(days_since_service, missing_field_count, failed_rule_count, review_required_count, estimated_revenue_at_risk_synthetic),
+    count(*) OVER (PARTITION BY accession_id_mock)
+  FROM current_claims
+)
+SELECT workflow, record_id, 'valid_readiness_status' AS "check", clinic_id FROM faults
+WHERE coalesce(status NOT IN ('READY', 'NEEDS REVIEW', 'BLOCKED'), true)
+UNION ALL SELECT workflow, record_id, 'owner_present_for_blocked', clinic_id FROM faults
+WHERE status = 'BLOCKED' AND (owner_team IS NULL OR lower(trim(owner_team, ' ' || chr(9))) IN ('', 'unassigned', 'none', 'n/a', 'nan'))
+UNION ALL SELECT workflow, record_id, 'non_negative_numeric_fields', clinic_id FROM faults WHERE lowest < 0
+UNION ALL SELECT workflow, record_id, 'score_between_0_and_1', clinic_id FROM faults WHERE NOT isnan(score) AND (score < 0 OR score > 1)
+UNION ALL SELECT workflow, record_id, 'synthetic_only_flag_true', clinic_id FROM faults WHERE flag IS DISTINCT FROM true
+UNION ALL SELECT workflow, record_id, 'no_duplicate_accession_id_mock', clinic_id FROM faults WHERE sharing > 1
+"""

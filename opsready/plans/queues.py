@@ -112,24 +112,25 @@ def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def consecutive_pairs(rows: DataFrame, key: str, ts: str, value: str) -> DataFrame:
-    """(from_status, to_status) for consecutive versions of each key.
+    """Key, timestamp, from_status and to_status for each version that follows another of its key.
 
     Rows sharing a key and timestamp count as one version (the smallest
     value stands for it)."""
     versions = rows.groupBy(key, ts).agg(F.min(value).alias("_value"))
     ranged = versions.repartitionByRange(key, ts).withColumn("_part", F.spark_partition_id())
     run = Window.partitionBy("_part", key).orderBy(ts)
-    inside = (ranged.select(F.lag("_value").over(run).alias("from_status"), F.col("_value").alias("to_status"),
+    inside = (ranged.select(key, ts, F.lag("_value").over(run).alias("from_status"), F.col("_value").alias("to_status"),
                             F.row_number().over(run).alias("_n"))
               .where(F.col("_n") > 1).drop("_n"))
-    runs = ranged.groupBy(key, "_part").agg(F.min_by("_value", ts).alias("_first"),
+    runs = ranged.groupBy(key, "_part").agg(F.min(ts).alias(ts), F.min_by("_value", ts).alias("_first"),
                                             F.max_by("_value", ts).alias("_last"))
     order = Window.partitionBy(key).orderBy("_part")
-    across = (runs.select(F.lag("_last").over(order).alias("from_status"), F.col("_first").alias("to_status"),
+    across = (runs.select(key, ts, F.lag("_last").over(order).alias("from_status"), F.col("_first").alias("to_status"),
                           F.row_number().over(order).alias("_n"))
               .where(F.col("_n") > 1).drop("_n"))
     return inside.unionByName(across)
 
+
 # Reference SQL (DuckDB) for the queue jobs; tests compare with it.
 RCM_WORK_QUEUE_SQL = CURRENT_RECORDS_CTE + r"""
 SELECT claim_id, payer_name_mock, clinic_id, test_category, claim_readiness_status, denial_risk_category,

@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from opsready.plans import command_center, metrics, quality, queues, readiness, rulesets, selection
+from opsready.plans import command_center, documents as document_jobs, history, metrics, quality, queues, readiness, rulesets, selection
 from opsready.sources.schemas import TABLES
 from opsready.sources.storage import table_location
 
@@ -160,3 +160,73 @@ def test_readiness_responses(spark, documents):
     assert blocked.missing_fields == ["clinical.disease_activity.score", "code"]
     plan = rulesets.readiness_responses_frame(spark, documents)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("case_payloads.parquet") == 1
+
+
+def test_ready_pivot(spark, small):
+    assert [tuple(r) for r in metrics.payer_clinic_ready_pivot(spark, small).collect()] == [("C1", 0.5)]
+    wide = metrics.payer_clinic_ready_pivot(spark, small, ["Other", "Plan"])
+    assert wide.columns == ["clinic_id", "Other", "Plan"] and tuple(wide.first()) == ("C1", None, 0.5)
+
+
+@pytest.fixture(scope="module")
+def versions(spark):
+    """Made-up versions of two cases and a claim, of which some arrive late or twice."""
+    def case(name, day, status, failed, hour=0):
+        return {"case_id": name, "extracted_at": DAY + datetime.timedelta(days=day, hours=hour), "readiness_status": status, "failed_blocker_count": failed,
+                "data_completeness_score": 1.0, "confidence_band": "high"}
+    cases = [case("A", 4, "READY", 0), case("A", 0, "BLOCKED", 2), case("A", 0, "BLOCKED", 3, hour=5), case("B", 2, "odd", 0), case("B", 2, "odd", 0)]
+    claim = {"claim_id": "L", "readiness_status": None, "eligibility_status": "inactive", "coding_status": "missing"}
+    later = {**claim, "extracted_at": DAY + datetime.timedelta(days=1), "coding_status": "valid", "payer_rule_status": "fail"}
+    return written(spark, authorization_cases=cases, lab_claims=[later, claim])
+
+
+def test_daily_trend(spark, versions, empty):
+    rows = {(r.workflow, (r.day - DAY.date()).days): tuple(r)[2:] for r in history.daily_readiness_trend(spark, versions).collect()}
+    assert rows == {("prior_auth", 0): (1, 0, 0, 1, 0), ("prior_auth", 2): (2, 0, 0, 1, 1), ("prior_auth", 4): (2, 1, 0, 0, 1),
+                    ("claims", 0): (1, 0, 0, 0, 1), ("claims", 1): (1, 0, 0, 0, 1)}
+    assert history.daily_readiness_trend(spark, empty).count() == 0
+
+
+def test_audit_log(spark, versions):
+    history.readiness_audit_log(spark, versions)
+    rows = {(r.record_id, (r.changed_at.date() - DAY.date()).days): r for r in history.readiness_audit_log(spark, versions).collect()}
+    assert set(rows) == {("A", 0), ("A", 4), ("L", 1)}
+    assert (rows["A", 4].from_status, rows["A", 4].to_status, rows["A", 4].raised) == ("BLOCKED", "READY", [])
+    assert (rows["L", 1].from_status, rows["L", 1].to_status) == ("BLOCKED", "BLOCKED")
+    assert (rows["L", 1].resolved, rows["L", 1].raised) == (["procedure / diagnosis mismatch"], ["payer-specific rule failed"])
+    assert rows["A", 0].resolved != rows["A", 0].raised and len(rows["A", 0].resolved) == 1
+
+
+@pytest.fixture(scope="module")
+def packets(spark):
+    """Made-up cases, and documents of which the second of case A fills in what the first lacks."""
+    def needs(*fields):
+        return json.dumps({"blockers": [{"id": f, "logic": {"field": f, "operator": "greater_than_or_equal", "value": 1}} for f in fields]})
+    payloads = [("A", {"x": 1}), ("A", {"y": 3}), ("B", {"x": 1, "y": 1, "z": 1}), ("unknown", {})]
+    good = {"failed_blocker_count": 0, "missing_field_count": 0, "data_completeness_score": 1.0, "confidence_band": "high"}
+    return written(
+        spark, authorization_cases=[{"case_id": "A", "clinic_id": "C1", **good}, {"case_id": "B", "failed_blocker_count": 2}, {"case_id": "C", **good}],
+        payer_rulesets=[{"ruleset_id": "R", "payer_name_mock": "Plan", "ruleset_json": needs("x", "y", "z")}],
+        case_payloads=[{"doc_id": i, "case_id": c, "ruleset_id": "R", "payload": json.dumps(p)} for i, (c, p) in enumerate(payloads) for _ in range(2)])
+
+
+def test_reconciliation(spark, packets):
+    rows = {(r.case_id, r.doc_id): r.outcome for r in document_jobs.case_document_reconciliation(spark, packets).collect()}
+    assert rows == {("A", 0): "differ", ("A", 1): "differ", ("B", 2): "differ", ("C", None): "no_document", ("unknown", 3): "no_case"}
+
+
+def test_missing_documentation(spark, packets):
+    rows = {(r.case_id, r.field): (r.clinic_id, r.payer_name_mock, r.documents) for r in document_jobs.missing_documentation_requests(spark, packets).collect()}
+    assert rows == {("A", "z"): ("C1", "Plan", 2), **{("unknown", f): (None, "Plan", 1) for f in "xyz"}}
+
+
+def test_revision_impact(spark, packets):
+    docs = document_jobs.usable_documents(spark, packets)
+    in_force = rulesets.current_rulesets(spark, packets).select("ruleset_id", "ruleset_json")
+    revised = in_force.selectExpr("ruleset_id", """replace(ruleset_json, '"value": 1', '"value": 2') as ruleset_json""")
+    def impact(before, after):
+        return [tuple(r) for r in document_jobs.ruleset_revision_impact(docs, before, after).collect()]
+    ready, blocked = "ready_for_submission", "blocked_missing_requirements"
+    assert impact(in_force, revised) == [(2, "B", "R", ready, blocked, ["x", "y", "z"])]
+    assert impact(revised, in_force) == [(2, "B", "R", blocked, ready, ["x", "y", "z"])]
+    assert impact(in_force, in_force) == []

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from opsready.plans import metrics, quality, queues, readiness, selection, warehouse
+from opsready.plans import history, metrics, quality, queues, readiness, selection, warehouse
 from tests.conftest import duck, with_arrival_ties
 from tests.helpers import assert_same, duck_rows, spark_rows
 
@@ -66,6 +66,9 @@ CASES = [
     (selection.filter_claims_by_values, selection.FILTER_BY_VALUES_SQL),
     (readiness.record_drilldown, readiness.RECORD_DRILLDOWN_SQL),
     (quality.dq_duplicate_ids, quality.DQ_DUPLICATE_IDS_SQL),
+    (quality.data_quality_exceptions, quality.DATA_QUALITY_EXCEPTIONS_SQL),
+    (metrics.claim_blocker_impact, metrics.CLAIM_BLOCKER_IMPACT_SQL),
+    (history.daily_readiness_trend, history.DAILY_READINESS_TREND_SQL),
 ]
 
 
@@ -86,6 +89,8 @@ def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, job, sql):
     repeated keys and differing versions that share a timestamp."""
     if job is quality.dq_duplicate_ids:
         pytest.skip("views with row positions make every row distinct, so whole-row repeats cannot be compared")
+    if job is history.daily_readiness_trend:
+        pytest.skip("which of differing versions with one timestamp counts is open")
     odd = os.path.join(data_dir, "odd")
     df = job(spark, odd)
     assert_same(spark_rows(df), duck_rows(duck(odd, arrival=True), with_arrival_ties(sql), df.columns))
