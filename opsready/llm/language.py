@@ -177,7 +177,8 @@ def _step(spark: SparkSession, texts: DataFrame, model: Model) -> np.ndarray:
 def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
     """Log10 probabilities of ``docs`` (id long, text) by the model and by smoothed word counts.
 
-    Returns for every row id, n_tokens, n_known, base and score.  A null text counts as empty and has only its end."""
+    Returns for every row id, n_tokens, n_known, base and score.  A null text counts as empty and has only its end.
+    Each row is scored by itself, also if its id is null or repeats; an empty table gives an empty one."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
     log_total = float(np.log10(model.n_tokens + model.n_distinct + 1))
 
@@ -200,11 +201,12 @@ def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(first)), *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(within.astype(np.int32)), entries)], ["id", "n_tokens", "n_known", "base", "score", "rare"])
 
     rows = docs.select("id", "text").mapInArrow(run, "id long, n_tokens long, n_known long, base double, score double, rare array<struct<h: long, known: double, new: double>>")
-    rows = Scratch(docs.sparkSession).save(rows)
-    rare = rows.select("id", F.inline("rare")).join(counts.select("h", "c"), "h", "left")
-    rare = rare.groupBy("id").agg(F.count("c").alias("k"), F.sum(F.log10(F.coalesce("c", F.lit(0)) + 1) - log_total).alias("b"), F.sum(F.when(F.col("c").isNull(), F.col("new")).otherwise(F.col("known") + F.log10("c"))).alias("s"))
+    # Rows are numbered once they have been scored, as their ids may be null or repeat.
+    rows = Scratch(docs.sparkSession).save(rows.withColumn("row", F.monotonically_increasing_id()))
+    rare = rows.select("row", F.inline("rare")).join(counts.select("h", "c"), "h", "left")
+    rare = rare.groupBy("row").agg(F.count("c").alias("k"), F.sum(F.log10(F.coalesce("c", F.lit(0)) + 1) - log_total).alias("b"), F.sum(F.when(F.col("c").isNull(), F.col("new")).otherwise(F.col("known") + F.log10("c"))).alias("s"))
     total = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return rows.drop("rare").join(rare, "id", "left").select("id", "n_tokens", total("n_known", "k"), total("base", "b"), total("score", "s"))
+    return rows.drop("rare").join(rare, "row", "left").select("id", "n_tokens", total("n_known", "k"), total("base", "b"), total("score", "s"))
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsready.llm.names import neutral
+
 # Up to so many sources the table of their rates is broadcast.
 FEW_SOURCES = 10_000
 
@@ -38,8 +40,9 @@ def replicated(docs: DataFrame, weights: Mapping[str | None, float] | None = Non
     does not name is left out.  Without it all sources weigh the same.  ``size`` is the
     expected number of rows, by default as many as there are.  A null source is a
     source of its own.  The last column, ``copy``, counts a row's copies from 1 and replaces any
-    column of that name.  Rows that repeat a doc_id are drawn alike."""
+    column of that name.  Rows that repeat a doc_id are drawn alike.  An empty table gives an empty one."""
     spark, docs = docs.sparkSession, docs.drop("copy")
+    names, docs = docs.columns, neutral(docs, "doc_id", "source")
     sources = docs.groupBy(F.col("source").alias("_source")).agg(F.count("*").alias("_n"))
     if weights is None:
         sources = sources.withColumn("_weight", F.lit(1.0))
@@ -60,8 +63,8 @@ def replicated(docs: DataFrame, weights: Mapping[str | None, float] | None = Non
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
     copies = F.size(F.filter("_steps", lambda step: step <= F.col("_chance")))
     drawn = docs.withColumn("_chance", chance).join(rates, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_copies", copies).where("_copies > 0")
-    drawn = drawn.select(*[F.col(f"`{c}`") for c in docs.columns], F.explode(F.sequence(F.lit(1), "_copies")).alias("copy"))
-    return drawn.orderBy(F.xxhash64("copy", "doc_id", F.lit(seed + 1)))
+    drawn = drawn.select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("copy"))
+    return drawn.orderBy(F.xxhash64("copy", "doc_id", F.lit(seed + 1))).toDF(*names, "copy")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
