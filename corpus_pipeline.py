@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsready.llm import decontamination, jaccard, mixing, tokens, toxicity
+from opsready.llm.names import neutral
 from opsready.llm.scratch import Scratch
 
 # Decides the order of the training files.
@@ -20,30 +21,38 @@ SEED = 0
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a toxicity below 0.5, by a model trained on the labels in ``sf_dir``."""
-    model = toxicity.fit(docs.withColumnRenamed("doc_id", "key"), toxicity.training_labels(spark, sf_dir))
-    return toxicity.score(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    """Documents with a toxicity below 0.5, by a model trained on the labels in ``sf_dir``.
+
+    Unless some documents are labelled toxic and others not, there is nothing to learn, and all documents stay."""
+    labels, keyed = toxicity.training_labels(spark, sf_dir), docs.select(F.col("doc_id").alias("key"), "text")
+    if labels.where("label in (0, 1)").join(keyed.select("key"), "key", "left_semi").select("label").distinct().count() < 2:
+        return docs
+    named = neutral(docs, "text")
+    return toxicity.score(named, toxicity.fit(keyed, labels)).where("toxicity < 0.5").select(*named.columns).toDF(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest doc_id; rows without a doc_id stay.
+    """The first document of each group of near duplicates.
 
-    Of rows that repeat that doc_id, one stays."""
-    classes = jaccard.jaccard_classes(docs.select(F.col("doc_id").cast("long").alias("id"), "text"))
-    kept = classes.where("id = component").select(F.col("id").alias("doc_id")).distinct()
-    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    ``docs`` is read from files, and its rows are told apart by their place in them: ids may be null or repeat."""
+    placed = docs.select(F.struct("*").alias("doc"), "text", F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("at"))
+    files = enumerate(sorted(r.path for r in placed.select("path").distinct().collect()))
+    rows = placed.join(spark.createDataFrame(list(files), "file long, path string"), "path").withColumn("id", F.shiftleft("file", 40) + F.col("at"))
+    kept = jaccard.jaccard_classes(rows.select("id", "text")).where("id = component").select("id")
+    return rows.select("id", "doc").join(kept, "id", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold none of the benchmark items in ``sf_dir``."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    return decontamination.with_leaks(docs, benchmark).where(F.size("leaks") == 0).select(*docs.columns)
+    named = neutral(docs, "text")
+    return decontamination.with_leaks(named, benchmark).where(F.size("leaks") == 0).select(*named.columns).toDF(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated by chance, so that all sources have equal parts, in shuffled order."""
-    return mixing.replicated(docs).select(*docs.columns)
+    named = neutral(docs, "doc_id", "source")
+    return mixing.replicated(named).select(*named.columns).toDF(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
