@@ -45,6 +45,19 @@ NOTICES = {
         "either version 3 of the License, or (at your option) any later version.",
         "GNU General Public License version 3", "GNU General Public License v3.0", "Licensed under the GPLv3 license.",
         "SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-or-later", "SPDX-License-Identifier: GPL-3.0", "License: GPL-3.0", "License: GPLv3"),
+    "lgpl-3.0": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+        "either version 3 of the License, or (at your option) any later version.",
+        "This work is licensed under the GNU Lesser General Public License, version 3.", "GNU Lesser General Public License version 3", "GNU Lesser General Public License v3.0",
+        "Licensed under the LGPLv3 license.", "SPDX-License-Identifier: LGPL-3.0-only", "SPDX-License-Identifier: LGPL-3.0-or-later", "License: LGPL-3.0", "License: LGPLv3"),
+    "agpl-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License, or (at your option) any later version.",
+        "This work is licensed under the GNU Affero General Public License, version 3.", "GNU Affero General Public License version 3", "GNU Affero General Public License v3.0",
+        "Licensed under the AGPLv3 license.", "SPDX-License-Identifier: AGPL-3.0-only", "SPDX-License-Identifier: AGPL-3.0-or-later", "License: AGPL-3.0", "License: AGPLv3"),
+    "isc": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "ISC License", "The ISC License (ISC)", "Released under the ISC License.", "Licensed under the ISC license.", "SPDX-License-Identifier: ISC", "License: ISC"),
     "bsd-3-clause": (
         "Released under the BSD 3-Clause License.", "Redistribution and use in source and binary forms are permitted under the BSD license.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
@@ -62,9 +75,11 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 2.", "This library is free software under the terms of the GNU Lesser General Public License, version 2.1.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "Licensed under CC BY-ND 4.0.",
-        "SPDX-License-Identifier: MPL-2.0", "License: proprietary"),
+        "SPDX-License-Identifier: MPL-2.0", "License: proprietary",
+        "This module is not released under the MIT License.", "These files are not licensed under the Apache License, Version 2.0.", "The fonts are not released under the BSD 3-Clause License.",
+        "The manual is not licensed under the GNU General Public License, version 3.", "The logo is not licensed under CC BY 4.0."),
 }
-SIGNAL = r"(?i)licen[cs]e|permission\W+is\W+hereby|redistribution\W+and\W+use|neither\W+the\W+name|creative\W+commons\W+attribution"
+SIGNAL = r"(?i)licen[cs]e|permission\W+is\W+hereby|permission\W+to\W+use|redistribution\W+and\W+use|neither\W+the\W+name|creative\W+commons\W+attribution"
 # A line without letters and digits, as between paragraphs of a comment, is blank.
 BLANK_LINE = r"\n[^\p{L}\p{N}\n]*\n"
 LEAST_OVERLAP = 0.75

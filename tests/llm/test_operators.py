@@ -200,5 +200,17 @@ def test_licences_wrapped_over_lines_and_side_by_side(spark):
     assert {k: " ".join(sorted(r.family for r in found if r.doc_id == k)) for k in texts} == {k: k.strip() for k in texts}
 
 
+def test_related_licences_are_told_apart(spark):
+    """Wordings that are not among the notices of the training."""
+    gnu = ("{} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software "
+           "Foundation, either version 3 of the License, or (at your option) any later version.")
+    texts = {
+        "gpl-3.0": gnu.format("Sample", ""), "lgpl-3.0": gnu.format("Sample", "Lesser "), "agpl-3.0": gnu.format("Sample", "Affero "),
+        "isc": "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "unknown": "This file is not released under the MIT License.", "mit": "This file is released under the MIT License."}
+    found = licences.licence_notices(spark.createDataFrame([(k, t) for k, t in texts.items()], "doc_id string, text string"), licences.fit(spark)).collect()
+    assert {r.doc_id: r.family for r in found} == {k: k for k in texts}
+
+
 def test_tokenizer_folder_is_named():
     assert os.path.exists(tokens.byte_bpe_path())
