@@ -37,7 +37,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     ``docs`` is read from files, and its rows are told apart by their place in them: ids may be null or repeat."""
     placed = docs.select(F.struct("*").alias("doc"), "text", F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("at"))
     files = enumerate(sorted(r.path for r in placed.select("path").distinct().collect()))
-    rows = placed.join(spark.createDataFrame(list(files), "file long, path string"), "path").withColumn("id", F.shiftleft("file", 40) + F.col("at"))
+    # One row for each input file: always small enough to broadcast.
+    numbers = F.broadcast(spark.createDataFrame(list(files), "file long, path string"))
+    rows = placed.join(numbers, "path").withColumn("id", F.shiftleft("file", 40) + F.col("at"))
     kept = jaccard.jaccard_classes(rows.select("id", "text")).where("id = component").select("id")
     return rows.select("id", "doc").join(kept, "id", "left_semi").select("doc.*")
 
