@@ -3,24 +3,26 @@
 The incidence matrix has a row for each distinct n-gram set and a column for
 each n-gram.  Two rows can reach the wanted Jaccard similarity only if they meet
 in a column among the first few of both, in one fixed order of all columns; how
-few follows from their sizes.  The product is therefore taken over those entries
-alone.  Pairs whose sizes, or whose parity sketches, already rule the similarity
-out are discarded; the exact overlap is counted for the rest.
-
-Very common n-grams come last in the order.  Columns with the same smallest row
-make one block, so rows that share many columns meet once or twice.  A block hands on only
-as many pairs as connect its rows; after their exact comparison, rows that are
-still apart are compared with one another.  No group of near copies is expanded
-into all of its pairs.
+few follows from their sizes.  Very common n-grams come last in the order.
+
+Columns with the same smallest row make one block, so rows that share many
+columns meet once or twice.  Rows whose sizes or parity sketches rule out every
+partner in a block leave it.  The rows that stay bring their whole sets, and the
+product of the block with its transpose counts the n-grams that each two of them share.
+
+A block hands on no pairs: only the number of links of each row, and as many
+links as connect its rows.  Near misses and large groups of near copies therefore
+cost comparisons within a task, but no rows between tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsready.llm.components import connected_components
@@ -29,6 +31,10 @@ from opsready.llm.textarrays import Texts, mixed, run_hashes, slices
 
 # Rows that one task compares at once; a larger block is cut, and each part meets every other.
 BLOCK_ROWS = 2048
+# n-grams of such a part, unless a single text has more.
+BLOCK_NGRAMS = 1 << 22
+# Columns that are multiplied at once, as one dense matrix.
+DENSE_COLUMNS = 2048
 # n-grams in at least this share of documents come last in the order.
 COMMON_SHARE = 0.001
 # Most n-grams that are treated as common; which ones these are changes the work, never the result.
@@ -126,26 +132,128 @@ def _connecting(near: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             queue.extend(found.tolist())
 
 
-def _compared(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of each block to compare in full: trees at first, all between different groups later."""
+def _digest(ngrams: np.ndarray) -> bytes | None:
+    return np.array([ngrams.sum(), mixed(ngrams).sum()], np.uint64).tobytes() if len(ngrams) else None
+
+
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """The n-grams that each two of ``sets`` share, as a symmetric matrix with a zero diagonal.
+
+    Columns with few entries add one to each of their pairs; those with many are multiplied as dense matrices."""
+    n = len(sets)
+    common, row = np.zeros((n, n), np.int32), np.repeat(np.arange(n), [len(s) for s in sets])
+    flat = np.concatenate(sets)
+    order = np.argsort(flat, kind="stable")
+    flat, row = flat[order], row[order]
+    first = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]]))
+    counts = np.diff(first, append=len(flat))
+    dense = counts > max(16, n // 10)
+    after = np.repeat(first + counts, counts) - np.arange(len(flat)) - 1
+    at, step = np.flatnonzero((after > 0) & ~np.repeat(dense, counts)), 1
+    while len(at):
+        np.add.at(common.reshape(-1), row[at] * n + row[at + step], 1)
+        step += 1
+        at = at[after[at] >= step]
+    common += common.T
+    for k in range(0, int(dense.sum()), DENSE_COLUMNS):
+        columns = np.flatnonzero(dense)[k:k + DENSE_COLUMNS]
+        entries = np.zeros((n, len(columns)), np.float32)
+        for c, column in enumerate(columns):
+            entries[row[first[column]:first[column] + counts[column]], c] = 1
+        common += (entries @ entries.T).astype(np.int32)
+    np.fill_diagonal(common, 0)
+    return common
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each part of a block, which arrive one after another, as one batch; single rows meet nothing."""
+    held, last = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(c).to_numpy() for c in ("block", "p", "q")])
+        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+        for a, b in pairwise([0, *cuts.tolist(), batch.num_rows]):
+            key = keys[:, a].tolist()
+            if key != last and held:
+                if sum(map(len, held)) > 1:
+                    yield pa.concat_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+            last = key
+    if sum(map(len, held)) > 1:
+        yield pa.concat_batches(held)
+
+
+def _meeting(block: pa.RecordBatch) -> np.ndarray:
+    """Which rows are to be compared here: within one part all, between two parts those of different parts."""
+    own = block.column("own").to_numpy()
+    if block.column("p")[0] == block.column("q")[0]:
+        return ~np.eye(len(own), dtype=bool)
+    return own[:, None] != own
+
+
+def _candidates(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The rows that may reach the similarity with another one of their block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists, x, y = batch.column("rows"), [], []
-            flat, offsets = lists.flatten(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
-            ids, sizes, groups, sketches = (flat.field(c) for c in ("id", "n", "g", "sketch"))
-            ids, sizes, groups = (c.to_numpy(zero_copy_only=False) for c in (ids, sizes, groups))
-            for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-                near = _near(sizes[a:b], sketches[a:b].to_pylist(), percent)
-                g = groups[a:b]
-                if np.isnan(g.astype(float)).all():
-                    edges = [(i, to) for i, to in _connecting(near)]
-                else:
-                    edges = [(i, np.flatnonzero(near[i, :i] & (g[:i] != g[i]))) for i in range(b - a)]
-                for i, to in edges:
-                    x.append(np.minimum(ids[a + i], ids[a + to]))
-                    y.append(np.maximum(ids[a + i], ids[a + to]))
-            if x:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(v).astype(np.int64)) for v in (x, y)], ["x", "y"])
+        held = []
+        for block in _blocks(batches):
+            near = _near(block.column("n").to_numpy(), block.column("sketch").to_pylist(), percent) & _meeting(block)
+            if near.any():
+                held.append(block.select(["block", "p", "q", "own", "id"]).filter(pa.array(near.any(axis=1))))
+            if len(held) >= 1000:
+                yield pa.concat_batches(held)
+                held = []
+        if held:
+            yield pa.concat_batches(held)
+    return run
+
+
+def _with_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """n-gram sets instead of texts; a text that only shares its id with the wanted one is left out."""
+    for batch, texts in slices(batches):
+        sets = ngram_sets(texts, n)
+        wanted = [_digest(s) == d for s, d in zip(sets, batch.column("digest").to_pylist(), strict=True)]
+        yield batch.drop_columns(["text"]).append_column("ngrams", _lists(sets, pa.int64())).filter(pa.array(wanted, pa.bool_()))
+
+
+def _linked(n: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per block the links (a, b) that connect its rows, and for each row (a = b) how many documents it links with."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[], [], []]
+
+        def found() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(v).astype(np.int64)) for v in held], ["a", "b", "links"])
+
+        for block in _blocks(_with_sets(batches, n)):
+            ids = block.column("id").to_numpy()
+            if (ids[1:] == ids[:-1]).any():  # repeated rows
+                keys = list(zip(ids.tolist(), block.column("digest").to_pylist(), strict=True))
+                block = block.filter(pa.array([k == 0 or keys[k] != keys[k - 1] for k in range(len(keys))]))
+                ids = block.column("id").to_numpy()
+            lists = block.column("ngrams")
+            flat, ends = lists.flatten().to_numpy().view(np.uint64), np.cumsum(lists.value_lengths().to_numpy())
+            sets = np.split(flat, ends[:-1])
+            sizes, common, link = np.diff(ends, prepend=0).astype(np.int64), overlaps(sets), _meeting(block)
+            for i, own in enumerate(common):
+                link[i] &= (100 + percent) * own.astype(np.int64) >= percent * (sizes + sizes[i])
+            # Rows that also meet in an earlier block have been compared there.
+            earlier = block.column("earlier")
+            blocks, row = earlier.flatten().to_numpy(), np.repeat(np.arange(len(ids)), earlier.value_lengths().to_numpy())
+            order = np.argsort(blocks, kind="stable")
+            for both in np.split(row[order], np.flatnonzero(np.diff(blocks[order])) + 1):
+                if len(both) > 1:
+                    link[np.ix_(both, both)] = False
+            some = np.flatnonzero(link.any(axis=1))
+            if len(some):
+                edges = [(np.full(len(to), ids[i]), ids[to], np.zeros(len(to))) for i, to in _connecting(link)]
+                for values, more in zip(held, zip(*edges, (ids[some], ids[some], link[some] @ block.column("copies").to_numpy()), strict=True), strict=True):
+                    values.extend(more)
+            if len(held[0]) > 10_000:
+                yield found()
+                held = [[], [], []]
+        if held[0]:
+            yield found()
     return run
 
 
@@ -155,8 +263,7 @@ def _rows(n: int, percent: int, common: np.ndarray | None) -> Callable[[Iterator
         for batch, texts in slices(batches):
             sets = ngram_sets(texts, n)
             sizes = np.array([len(s) for s in sets], np.int64)
-            digests = [np.array([s.sum(), mixed(s).sum()], np.uint64).tobytes() if len(s) else None for s in sets]
-            columns = {"id": batch.column("id"), "n": pa.array(sizes), "digest": pa.array(digests, pa.binary())}
+            columns = {"id": batch.column("id"), "n": pa.array(sizes), "digest": pa.array([_digest(s) for s in sets], pa.binary())}
             if common is not None:
                 prefixes, sketches = [], []
                 for s in sets:
@@ -171,81 +278,50 @@ def _rows(n: int, percent: int, common: np.ndarray | None) -> Callable[[Iterator
     return run
 
 
-def _full_sets(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches):
-            yield pa.RecordBatch.from_arrays([batch.column("id"), _lists(ngram_sets(texts, n), pa.int64())], ["id", "ngrams"])
-    return run
-
-
 def jaccard_classes(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
     """Group ``docs`` (id long, text string) by word n-gram similarity.
 
     Texts are folded to lower case in A-Z and split at ASCII white space.  Two
     documents link when 100 * overlap >= percent * union of their n-gram sets.
     Returns for each row of ``docs``: id, n_ngrams (size of the set), component
-    (smallest id reachable by links, itself included) and n_links (verified links of its n-gram set
-    to different sets; at least one where any exists, not all within a large group).
+    (smallest id reachable by links, itself included) and n_links (the other rows it links with, copies included).
     A null or blank text has an empty set and links with nothing.  Rows with a
     null id keep a null component and link nothing.  Rows that repeat an id are
     kept, each with the component of its own text.  An empty table gives an empty one."""
-    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
+    scratch = Scratch(docs.sparkSession)
     common = common_ngrams(docs, n)
-    known = docs.where("id is not null")
-    sets = known.select("id", "text").mapInArrow(_rows(n, percent, common), "id long, n long, digest binary, prefix array<long>, sketch binary").where("n > 0")
+    known = docs.where("id is not null").select("id", "text")
+    sets = known.mapInArrow(_rows(n, percent, common), "id long, n long, digest binary, prefix array<long>, sketch binary").where("n > 0")
     # One row for each distinct set: copies need no comparison.
-    rows = scratch.save(sets.groupBy("digest").agg(F.min_by(F.struct("n", "prefix", "sketch"), "id").alias("s"), F.min("id").alias("id")).select("id", "s.*"))
-    entries = rows.select("id", F.explode("prefix").alias("h"))
-    column = Window.partitionBy("h")
-    shared = entries.select("id", F.min("id").over(column).alias("block"), F.count("*").over(column).alias("c")).where("c > 1")
-    shared = scratch.save(shared.select("block", "id").distinct())
-    links = _links(docs, _pairs(shared, rows, None, percent), n, scratch, percent)
-    groups = scratch.save(connected_components(links, scratch))
-    apart = scratch.save(_pairs(shared, rows, groups, percent))
-    if apart.limit(1).count():
-        links = scratch.save(links.unionByName(_links(docs, apart, n, scratch, percent)).distinct())
-        groups = scratch.save(connected_components(links, scratch))
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
+    first = F.min_by(F.struct("n", "prefix", "sketch"), "id").alias("s")
+    rows = scratch.save(sets.groupBy("digest").agg(first, F.min("id").alias("id"), F.count("*").alias("copies")).select("id", "digest", "copies", "s.*"))
+    links = scratch.save(_links(known, rows, n, percent, scratch))
+    groups = connected_components(links.select("a", "b"), scratch)
+    degree = links.where("links > 0").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
+    names = rows.select("id", "digest", "copies").join(groups, "id", "left").join(degree, "id", "left")
+    names = names.select("digest", F.coalesce("component", "id").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
     members = docs.select("id", "text").mapInArrow(_rows(n, percent, None), "id long, n long, digest binary")
-    names = members.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("row"))
-    names = names.join(groups.withColumnRenamed("id", "row"), "row", "left").join(degree.withColumnRenamed("id", "row"), "row", "left")
     return members.join(names, "digest", "left").select(
-        "id", F.col("n").alias("n_ngrams"), F.when(F.col("id").isNotNull(), F.coalesce("component", "row", "id")).alias("component"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
-
-
-def _pairs(shared: DataFrame, rows: DataFrame, groups: DataFrame | None, percent: int) -> DataFrame:
-    """Pairs (x, y) of the rows of each block that may reach the similarity.
-
-    Without ``groups`` only as many as connect them; with it those between different groups."""
-    parts = shared.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
-    own = F.pmod(F.xxhash64("id"), F.col("parts"))
-    cut = shared.join(parts, "block").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    cut = cut.select("id", "block", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"))
-    known = rows.select("id", "n", "sketch")
-    if groups is None:
-        known = known.withColumn("g", F.lit(None).cast("long"))
-    else:
-        known = known.join(groups, "id", "left").select("id", "n", "sketch", F.coalesce("component", "id").alias("g"))
-    blocks = cut.join(known, "id").groupBy("block", "p", "q").agg(F.collect_list(F.struct("id", "n", "g", "sketch")).alias("rows"), _varied("g").alias("varied"))
-    return blocks.where("varied").select("rows").mapInArrow(_compared(percent), "x long, y long").distinct()
-
-
-def _varied(group: str) -> Column:
-    """Whether rows are of different groups, or of none yet."""
-    return F.coalesce(F.min(group) < F.max(group), F.lit(True))
-
-
-def _links(docs: DataFrame, pairs: DataFrame, n: int, scratch: Scratch, percent: int) -> DataFrame:
-    """The pairs, as (a, b), whose exact overlap reaches the similarity."""
-    near = scratch.save(pairs)
-    needed = near.select(F.explode(F.array("x", "y")).alias("id")).distinct()
-    texts = docs.join(needed, "id").select("id", "text").mapInArrow(_full_sets(n), "id long, ngrams array<long>")
-    texts = scratch.save(texts)
-    x, y = (texts.select(F.col("id").alias(i), F.col("ngrams").alias(f"t{i}")) for i in "xy")
-    overlap = F.size(F.array_intersect("tx", "ty"))
-    both = near.join(x, "x").join(y, "y").select("x", "y", overlap.alias("o"), (F.size("tx") + F.size("ty")).alias("n"))
-    return scratch.save(both.where(100 * F.col("o") >= percent * (F.col("n") - F.col("o"))).select(F.col("x").alias("a"), F.col("y").alias("b")))
+        "id", F.col("n").alias("n_ngrams"), F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component"),
+        F.when(F.col("id").isNotNull(), F.col("links")).otherwise(0).alias("n_links")).fillna(0, "n_links")
+
+
+def _links(docs: DataFrame, rows: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
+    """Links (a, b) that connect all rows which are linked, and with a = b the number of ``links`` of a row in each block."""
+    entries = rows.select("id", F.explode("prefix").alias("h"))
+    columns = entries.groupBy("h").agg(F.min("id").alias("block"), F.count("*").alias("c")).where("c > 1").drop("c")
+    shared = scratch.save(entries.join(columns, "h").select("block", "id").distinct())
+    needed = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_NGRAMS)
+    parts = shared.join(rows.select("id", "n"), "id").groupBy("block").agg(F.ceil(needed).alias("parts"))
+    # Each part of a large block meets every part.
+    cut = shared.join(parts, "block").withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts"))).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    cut = cut.select("id", "block", "own", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q")).join(rows.select("id", "n", "sketch"), "id")
+    place = ["block", "p", "q"]
+    near = cut.repartition(*place).sortWithinPartitions(*place).mapInArrow(_candidates(percent), "block long, p long, q long, own long, id long")
+    near = scratch.save(near)
+    texts = near.groupBy("id").agg(F.collect_set("block").alias("blocks")).join(rows.select("id", "digest", "copies"), "id").join(docs, "id")
+    full = near.join(texts, "id").withColumn("earlier", F.filter("blocks", lambda b: b < F.col("block"))).drop("blocks")
+    return full.repartition(*place).sortWithinPartitions(*place, "id", "digest").mapInArrow(_linked(n, percent), "a long, b long, links long")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

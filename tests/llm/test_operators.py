@@ -48,23 +48,51 @@ def brute_components(rows):
             i = parent[i]
         return i
 
+    links = dict.fromkeys(sets, 0)
     for i in sets:
         for j in sets:
             if j < i and sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
                 a, b = sorted((root(i), root(j)))
                 parent[b] = a
-    return {i: (len(sets[i]), root(i)) for i in sets}
+                links[i], links[j] = links[i] + 1, links[j] + 1
+    return {i: (len(sets[i]), root(i), links[i]) for i in sets}
 
 
 def test_near_duplicates_match_brute_force(spark, rows):
     found = jaccard.jaccard_classes(spark.createDataFrame(rows, "id long, text string")).collect()
-    assert {r.id: (r.n_ngrams, r.component) for r in found} == brute_components(rows)
+    assert {r.id: (r.n_ngrams, r.component, r.n_links) for r in found} == brute_components(rows)
 
 
 def test_large_blocks_are_cut_without_losing_links(spark, rows, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_ROWS", 4)
     found = jaccard.jaccard_classes(spark.createDataFrame(rows, "id long, text string")).collect()
-    assert {r.id: (r.n_ngrams, r.component) for r in found} == brute_components(rows)
+    assert {r.id: (r.n_ngrams, r.component, r.n_links) for r in found} == brute_components(rows)
+
+
+def test_links_just_below_and_at_the_similarity(spark):
+    # Texts of 75 to 87 shared words and an ending of their own: similarities lie on both sides of 0.75.
+    rng = random.Random(8)
+    base = sentences(rng, 90).split()
+    rows = [(i, " ".join([*base[:75 + i % 13], *sentences(rng, 14 - i % 9).split()])) for i in range(120)]
+    expected = brute_components(rows)
+    assert 0 < sum(links for _, _, links in expected.values()) < 120 * 119
+    found = jaccard.jaccard_classes(spark.createDataFrame(rows, "id long, text string")).collect()
+    assert {r.id: (r.n_ngrams, r.component, r.n_links) for r in found} == expected
+
+
+def test_repeated_rows_and_null_ids_link_as_rows(spark):
+    text = "a b c d e f g h"
+    rows = [(5, text), (5, text), (5, "other words stand in this text"), (None, text), (9, text.upper()), (10, None)]
+    found = jaccard.jaccard_classes(spark.createDataFrame(rows, "id long, text string")).collect()
+    assert sorted((r.id or 0, r.n_ngrams, r.component or 0, r.n_links) for r in found) == [
+        (0, 4, 0, 0), (5, 2, 5, 0), (5, 4, 5, 2), (5, 4, 5, 2), (9, 4, 5, 2), (10, 0, 10, 0)]
+
+
+def test_overlaps_match_set_intersections():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.zipf(1.2, rng.integers(1, 300)).clip(0, 500)).astype(np.uint64) for _ in range(90)]
+    expected = [[0 if i == j else len(np.intersect1d(a, b)) for j, b in enumerate(sets)] for i, a in enumerate(sets)]
+    assert jaccard.overlaps(sets).tolist() == expected
 
 
 def test_near_duplicates_of_an_empty_table(spark):
