@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from opsready.plans import command_center, documents as document_jobs, history, metrics, quality, queues, readiness, rulesets, selection
+from opsready.plans import command_center, documents as document_jobs, history, metrics, quality, queues, readiness, reports, rulesets, selection
 from opsready.sources.schemas import TABLES
 from opsready.sources.storage import table_location
 
@@ -230,3 +230,26 @@ def test_revision_impact(spark, packets):
     assert impact(in_force, revised) == [(2, "B", "R", ready, blocked, ["x", "y", "z"])]
     assert impact(revised, in_force) == [(2, "B", "R", blocked, ready, ["x", "y", "z"])]
     assert impact(in_force, in_force) == []
+
+
+def test_clinic_report(spark, empty):
+    """Two clinics with made-up records; only one has documents, of which two lack the same field."""
+    logic = {"field": "x", "operator": "greater_than_or_equal", "value": 1}
+    other = {"field": "y", "operator": "greater_than_or_equal", "value": 1}
+    rules = json.dumps({"blockers": [{"id": "first", "logic": logic}, {"id": "second", "logic": other}]})
+    good = {"failed_blocker_count": 0, "missing_field_count": 0, "data_completeness_score": 1.0, "confidence_band": "high"}
+    payloads = [("A", {"x": 1}), ("A", {"x": 2}), ("B", {"x": 1}), ("unknown", {"x": 1})]
+    folder = written(
+        spark, authorization_cases=[{"case_id": "A", "clinic_id": "C1", **good}, {"case_id": "B", "clinic_id": "C1", **good, "failed_blocker_count": 2}],
+        lab_claims=[{"claim_id": c, "clinic_id": "C2", "payer_rule_status": "fail", "eligibility_status": "mismatch"} for c in "KL"],
+        payer_rulesets=[{"ruleset_id": "R", "payer_name_mock": "Plan", "ruleset_json": rules}],
+        case_payloads=[{"doc_id": i, "case_id": c, "ruleset_id": "R", "payload": json.dumps(p), "field_confidence": {"x": "low"}} for i, (c, p) in enumerate(payloads)])
+    blockers = {r.claim_id: r.blockers for r in readiness.evaluate_claims(spark, folder).collect()}
+    found = {r.clinic_id: r.asDict(recursive=True) for r in reports.clinic_readiness_report(spark, folder).collect()}
+    assert set(found) == {"C1", "C2"}
+    assert [found["C1"][c] for c in ("records", "ready", "needs_review", "blocked")] == [2, 1, 0, 1]
+    assert [b["count"] for b in found["C1"]["blockers"]] == [1]
+    assert found["C1"]["missing_fields"] == [{"name": "y", "count": 2}] and found["C1"]["review_fields"] == [{"name": "x", "count": 2}]
+    assert found["C2"]["blocked"] == 2 and found["C2"]["missing_fields"] == found["C2"]["review_fields"] == []
+    assert found["C2"]["blockers"] == [{"name": b, "count": 2} for b in sorted(blockers["K"])]
+    assert reports.clinic_readiness_report(spark, empty).count() == 0
