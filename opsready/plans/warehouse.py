@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from opsready.operators import facts, marts
 from opsready.plans.readiness import CURRENT_RECORDS_CTE, EVALUATE_ONBOARDING_SQL
-from opsready.sources.current import latest_versions
+from opsready.sources.current import latest_rows, latest_versions
 from opsready.operators.onboarding import onboarding_evaluation
 from opsready.sources.ingest import fold_case, stage
 from opsready.sources.merge import current_rows, write_batch
@@ -88,7 +88,7 @@ def staged_current(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Latest staged version per id, computed without writing intermediates."""
     staged, _ = stage(read_table(spark, base_dir, name, arrival=True), name)
     _, key, ts = TABLES[name]
-    return latest_versions(staged, key, ts)
+    return latest_rows(staged, key, ts)
 
 
 def _fact_inputs(spark, base_dir, name, columns):

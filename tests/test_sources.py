@@ -2,17 +2,18 @@
 
 import datetime
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from opsready.plans import export, readiness, warehouse
-from opsready.sources.current import latest_versions
+from opsready.sources.current import latest_rows, latest_versions
 from opsready.sources.export import read_exported_csv
 from opsready.sources.ingest import stage
 from opsready.sources.merge import current_rows, write_batch
-from opsready.sources.tables import read_table
+from opsready.sources.tables import arrival_columns, read_table
 from tests.helpers import assert_same, spark_rows
 
 
@@ -97,6 +98,35 @@ def test_batches_add_up_to_the_newest_versions(spark):
     assert {r.claim_id: r.added for r in merged(wider, path, 9).collect()} == {"A": None, "B": None, "C": None, "D": 1}
 
 
+def shuffled_columns(df) -> str:
+    """What the exchanges of the plan take in, as text."""
+    plan = df._jdf.queryExecution().explainString(df._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return "\n".join(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan))
+
+
+def test_merge_shuffles_no_wide_rows(spark, odd):
+    columns = shuffled_columns(warehouse.claims_current_merge(spark, odd))
+    assert "claim_id" in columns
+    assert "payer_name_mock" not in columns
+
+
+def test_latest_rows_by_place_equal_latest_versions(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    n = F.col("id")
+    # Versions made up for the test: repeated and NULL ids, equal and NULL timestamps, several files.
+    made = spark.range(0, 9000, 1, 3).select(
+        F.when(n % 97 != 0, (n * 7919 % 5000).cast("string")).alias("claim_id"),
+        F.when(n % 11 != 0, F.timestamp_seconds(n * 31 % 17)).alias("extracted_at"), n.alias("v"))
+    made.write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows").select("*", *arrival_columns())
+    expected = latest_versions(rows, "claim_id")
+    assert expected.count() > 4000
+    assert_same(spark_rows(latest_rows(rows, "claim_id", "extracted_at")), spark_rows(expected))
+    # The same arrivals in two batches count once.
+    merged(rows, f"{folder}/current", 1)
+    assert_same(spark_rows(merged(rows, f"{folder}/current", 2).select(*expected.columns)), spark_rows(expected))
+
+
 def test_csv_export_round_trip(spark, odd):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     report = {r.table_name: r for r in export.dataset_export(spark, odd, out_dir=out).collect()}
