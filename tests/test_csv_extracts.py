@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsready.plans.loading import load_csv_extracts
+from opsready.sources import export
 from opsready.sources.csv_extracts import read_csv_extract
 from opsready.sources.export import export_csv
 from opsready.sources.schemas import AUTHORIZATION_CASES, WORKFLOWS
@@ -55,3 +56,24 @@ def test_load_equals_the_tables_it_was_written_from(spark, data_dir, folder):
         export_csv(rows.select(F.lit(1).alias("row"), *reversed(rows.columns)), f"{folder}/{name}.csv")
     for name, rows in load_csv_extracts(spark, folder).items():
         assert_same(spark_rows(rows), spark_rows(read_table(spark, f"{data_dir}/odd", name)))
+
+
+def test_large_files_are_read_by_several_tasks(spark, folder):
+    names = AUTHORIZATION_CASES.names
+    cells = {"clinic_id": '" a ""b"", c "', "diagnosis": '""', "owner_team": " x\t"}
+    written(f"{folder}/authorization_cases.csv", names, *(",".join({**cells, "case_id": f"PA_{i}"}.get(c, "") for c in names) for i in range(2000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        rows = read_csv_extract(spark, folder, "authorization_cases")
+        assert rows.rdd.getNumPartitions() > 3
+        assert {r.case_id for r in rows.collect()} == {f"PA_{i}" for i in range(2000)}
+        assert {tuple(r) for r in rows.select("clinic_id", "diagnosis", "owner_team", "payer_type").collect()} == {(' a "b", c ', "", " x\t", None)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_written_files_have_a_bounded_number_of_rows(spark, folder, monkeypatch):
+    monkeypatch.setattr(export, "RECORDS_PER_FILE", 100)
+    export_csv(spark.range(0, 1000, 1, 1), f"{folder}/rows")
+    assert len([f for f in os.listdir(f"{folder}/rows") if f.startswith("part-")]) == 10
