@@ -110,6 +110,13 @@ def test_merge_shuffles_no_wide_rows(spark, odd):
     assert "payer_name_mock" not in columns
 
 
+def test_refresh_merges_staged_tables_without_shuffling_whole_rows(spark, odd):
+    staged = warehouse._ingest(spark, odd, "authorization_cases")
+    columns = shuffled_columns(warehouse._current_merge(spark, odd, "authorization_cases", staged))
+    assert "case_id" in columns
+    assert "medication" not in columns
+
+
 def test_export_shuffles_no_wide_rows(spark, odd):
     columns = shuffled_columns(readiness.current_records(spark, odd, "lab_claims"))
     assert "claim_id" in columns
