@@ -1,7 +1,7 @@
 """Reporting warehouse jobs: staging, current merges, readiness facts and
 client-reporting marts, each writing its table, plus the end-to-end refresh."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from opsready.operators import facts, marts
@@ -167,14 +167,17 @@ def status_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage the three extracts, merge current records, build the three facts
-    and both marts, writing every table; one row per table with its count."""
+    and both marts, writing every table; one row per table with its count.
+
+    Current rows are counted while their fact is written: each read of a current table
+    selects the newest versions anew."""
     counts = {}
     current = {}
+    merged = {name: Observation() for name in CURRENT_TABLES}
     for name in ("authorization_cases", "provider_onboarding", "lab_claims"):
         staged = _ingest(spark, base_dir, name)
         counts[STAGED_TABLES[name]] = staged.count()
-        current[name] = _current_merge(spark, base_dir, name, staged)
-        counts[CURRENT_TABLES[name]] = current[name].count()
+        current[name] = _current_merge(spark, base_dir, name, staged).observe(merged[name], F.count(F.lit(1)).alias("rows"))
     auth_fact = write_table(facts.authorization_readiness_fact(current["authorization_cases"]), spark,
                             "authorization_readiness_fact", base_dir)
     onb_fact = write_table(facts.onboarding_readiness_fact(current["provider_onboarding"]), spark,
@@ -187,6 +190,8 @@ def warehouse_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
                      ("claim_readiness_fact", claim_fact), ("rcm_client_reporting_mart", rcm),
                      ("healthops_client_reporting_mart", ops)):
         counts[name] = df.count()
+    for name, table in CURRENT_TABLES.items():
+        counts[table] = merged[name].get["rows"]
     rows = [(k, int(v)) for k, v in counts.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 

@@ -13,6 +13,7 @@ from opsready.sources.current import latest_rows, latest_versions
 from opsready.sources.export import read_exported_csv
 from opsready.sources.ingest import stage
 from opsready.sources.merge import current_rows, write_batch
+from opsready.sources.schemas import TABLES
 from opsready.sources.tables import arrival_columns, read_table
 from tests.helpers import assert_same, spark_rows
 
@@ -158,6 +159,38 @@ def test_warehouse_refresh_counts(spark, odd):
     assert rerun == counts
 
 
+def _extracts(spark, versions):
+    """A folder whose extracts hold ``versions``, made up for the test: ids and days; all else is NULL."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in warehouse.CURRENT_TABLES:
+        schema, key, ts = TABLES[name]
+        rows = [tuple({key: i, ts: datetime.datetime(2026, 1, day)}.get(c) for c in schema.names) for i, day in versions]
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_refresh_selects_no_versions_only_to_count_them(spark, monkeypatch):
+    frame, counted = type(spark.range(0)), []
+
+    def count(df, plain=frame.count):
+        counted.append(shuffled_columns(df))
+        return plain(df)
+
+    monkeypatch.setattr(frame, "count", count)
+    folder = _extracts(spark, [("A", 1), ("A", 2), ("B", 1), (None, 1)])
+    counts = {r.table_name: r.row_count for r in warehouse.warehouse_refresh(spark, folder).collect()}
+    assert {counts[t] for t in warehouse.STAGED_TABLES.values()} == {3}
+    assert {counts[t] for t in warehouse.CURRENT_TABLES.values()} == {2}
+    assert counted
+    assert not any("extracted_at" in columns for columns in counted)
+
+
+def test_refresh_counts_empty_extracts(spark):
+    counts = {r.table_name: r.row_count for r in warehouse.warehouse_refresh(spark, _extracts(spark, [])).collect()}
+    assert len(counts) == 11
+    assert not any(counts.values())
+
+
 def test_warehouse_facts_equal_standalone_facts(spark, odd):
     warehouse.warehouse_refresh(spark, odd)
     from opsready.sources.storage import table_location
